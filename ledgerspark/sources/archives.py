@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerspark.functions import fernet
+from ledgerspark.sources.tables import fence
 
 # The ZIP reader runs in Python workers; shipping this module's functions by
 # value means executors need no installed copy of the library.
@@ -75,7 +76,7 @@ def open_tokens(archives: DataFrame, keys: DataFrame, content_col: str = "conten
     t = t.withColumn("plaintext", F.when(F.col("_hit").isNotNull(), plain))
     t = t.withColumn("key_id", F.when(F.col("plaintext").isNotNull(), F.col("_hit.key_id")))
     t = t.withColumn("status", F.when(F.col("plaintext").isNull(), F.lit(INVALID_TOKEN)))
-    return t.drop("_tok", "_ok", "_signed", "_mac", "_ring", "_hit")
+    return fence(t.drop("_tok", "_ok", "_signed", "_mac", "_ring", "_hit"))
 
 
 def decrypt_payloads(archives: DataFrame, keys: DataFrame) -> DataFrame:

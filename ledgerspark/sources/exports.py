@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerspark.functions.text import fold_accents
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
+from ledgerspark.sources.tables import fence
 
 # One record: unquoted characters and quoted chunks up to a line feed or the end.
 RECORD_PATTERN = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)(?:\n|\z)'
@@ -111,7 +112,8 @@ def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) ->
 
     rows = rows.select("path", "modification_time", "header_raw", "header",
                        F.transform(split, check).alias("records"))
-    return rows.withColumn("rejected", F.exists("records", lambda r: r["reason"].isNotNull()))
+    rows = rows.withColumn("rejected", F.exists("records", lambda r: r["reason"].isNotNull()))
+    return fence(rows)
 
 
 def typed_records(parsed: DataFrame, accepted_only: bool = True, with_source: bool = False,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -36,3 +36,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that filters cannot be pushed through.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, substituting the expression into the filter; for expensive
+    per-row work (parsing a whole file, verifying a MAC) that means doing the
+    work once per reference. Re-emitting each row through ``inline`` keeps
+    later filters above the computation.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(F.inline(F.array(F.struct(*cols))))
