@@ -107,7 +107,7 @@ class ServingStore:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     # ---------------------------------------------------------- tables
     def _create(self, table: str, columns: Sequence[str], types: dict) -> None:
