@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
 from ledgerspark.operators.restatement import latest_by_key
+from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources import exports as X
 from ledgerspark.sources.tables import is_complete, read_table, write_parquet
 
@@ -61,8 +63,7 @@ def stage_exports(exports: DataFrame, output: str | None = None, force: bool = F
     parsed = X.parse_exports(exports, layout)
     staged = X.typed_records(parsed, accepted_only=True, with_source=with_source, layout=layout)
     if rejects:
-        status = X.file_status(parsed)
-        write_parquet(status.select("path", "reason", "malformed").where(F.col("rejected")),
+        write_parquet(X.rejected_files(parsed).select("path", "reason", "malformed"),
                       os.path.join(rejects, "files"))
         write_parquet(X.malformed_records(parsed), os.path.join(rejects, "records"))
     if not output:
@@ -92,10 +93,21 @@ def restate(staged_with_source: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT
     return current.select(*layout.columns)
 
 
+def restate_exports(exports: DataFrame, work_dir: str, output: str) -> DataFrame:
+    """Stage every export once (with its source file), restate, write the merged ledger.
+
+    Staging to Parquet first means the files are parsed once, although the
+    restatement reads the staged rows twice (to find the newest file per key
+    and to keep its rows). Rerunning with the same files rewrites the same rows.
+    """
+    staged = stage_exports(exports, output=os.path.join(work_dir, "staged"), force=True, with_source=True)
+    return write_current_ledger(restate(staged), output)
+
+
 def export_restatement_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ledger from all exports, re-issued rows replacing earlier ones by natural key."""
-    staged = stage_exports(read_exports(spark, tables_dir), with_source=True)
-    return restate(staged)
+    work = os.path.join(checkpoint_dir(spark), f"restatement-{uuid.uuid4().hex[:12]}")
+    return restate_exports(read_exports(spark, tables_dir), work, os.path.join(work, "current"))
 
 
 def write_current_ledger(current: DataFrame, output: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerspark.functions import fernet
-from ledgerspark.sources.tables import fence
+from ledgerspark.sources.tables import keep_rows
 
 # The ZIP reader runs in Python workers; shipping this module's functions by
 # value means executors need no installed copy of the library.
@@ -60,7 +60,7 @@ def open_tokens(archives: DataFrame, keys: DataFrame, content_col: str = "conten
     A token is valid when it is well formed and its HMAC verifies under some
     listed key; the first such key (lowest ``key_id``) decrypts it. Token
     age and key validity dates are not checked. Decryption happens only for
-    valid tokens.
+    valid tokens. Select rows of the result through ``keep_rows``, not ``filter``.
     """
     ring = key_ring(keys).select(F.array_sort("ring", lambda a, b: F.when(
         a["key_id"] < b["key_id"], -1).when(a["key_id"] > b["key_id"], 1).otherwise(0)).alias("ring"))
@@ -76,21 +76,21 @@ def open_tokens(archives: DataFrame, keys: DataFrame, content_col: str = "conten
     t = t.withColumn("plaintext", F.when(F.col("_hit").isNotNull(), plain))
     t = t.withColumn("key_id", F.when(F.col("plaintext").isNotNull(), F.col("_hit.key_id")))
     t = t.withColumn("status", F.when(F.col("plaintext").isNull(), F.lit(INVALID_TOKEN)))
-    return fence(t.drop("_tok", "_ok", "_signed", "_mac", "_ring", "_hit"))
+    return t.drop("_tok", "_ok", "_signed", "_mac", "_ring", "_hit")
 
 
 def decrypt_payloads(archives: DataFrame, keys: DataFrame) -> DataFrame:
     """``path, out_path, content`` for each delivery whose token is valid."""
     opened = open_tokens(archives, keys)
-    return (opened.filter(F.col("status").isNull())
-            .select("path", fernet.output_name(F.col("path")).alias("out_path"),
-                    F.col("plaintext").alias("content")))
+    return keep_rows(opened, F.col("status").isNull(),
+                     ["path", fernet.output_name(F.col("path")).alias("out_path"),
+                      F.col("plaintext").alias("content")])
 
 
 def invalid_tokens(archives: DataFrame, keys: DataFrame) -> DataFrame:
     """Deliveries whose token no listed key verifies: the decryption errors to report."""
-    return (open_tokens(archives, keys).filter(F.col("status") == INVALID_TOKEN)
-            .select("path", "status"))
+    opened = open_tokens(archives, keys)
+    return keep_rows(opened, F.col("status") == INVALID_TOKEN, ["path", "status"])
 
 
 def encrypt_payloads(files: DataFrame, keys: DataFrame) -> DataFrame:

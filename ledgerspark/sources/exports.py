@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerspark.functions.text import fold_accents
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
-from ledgerspark.sources.tables import fence
+from ledgerspark.sources.tables import keep_rows
 
 # One record: unquoted characters and quoted chunks up to a line feed or the end.
 RECORD_PATTERN = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)(?:\n|\z)'
@@ -79,6 +79,9 @@ def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) ->
     ``field_count`` for a record whose field count differs from the header's,
     else ``bad_number`` when the year or an amount is neither missing nor a
     plain decimal, else null.
+
+    Select rows of the result with ``typed_records``, ``rejected_files`` or
+    ``malformed_records``, not with ``filter``: see ``keep_rows``.
     """
     cols = ["path", "content"] + [c for c in ("modification_time",) if c in exports.columns]
     base = exports.select(*cols)
@@ -107,13 +110,12 @@ def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) ->
         n = F.size(values)
         reason = (F.when(n != F.size("header"), F.lit("field_count"))
                   .when(bad_number, F.lit("bad_number")))
-        return F.struct(x["record_no"], x["raw"], n.cast("int").alias("n_fields"),
-                        values.alias("values"), reason.alias("reason"))
+        return F.struct(x["record_no"], F.when(reason.isNotNull(), x["raw"]).alias("raw"),
+                        n.cast("int").alias("n_fields"), values.alias("values"), reason.alias("reason"))
 
     rows = rows.select("path", "modification_time", "header_raw", "header",
                        F.transform(split, check).alias("records"))
-    rows = rows.withColumn("rejected", F.exists("records", lambda r: r["reason"].isNotNull()))
-    return fence(rows)
+    return rows.withColumn("rejected", F.exists("records", lambda r: r["reason"].isNotNull()))
 
 
 def typed_records(parsed: DataFrame, accepted_only: bool = True, with_source: bool = False,
@@ -161,6 +163,12 @@ def file_status(parsed: DataFrame) -> DataFrame:
         F.when(F.col("rejected"), F.element_at(bad, 1)["reason"]).alias("reason"))
 
 
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The rejected files of ``file_status`` with their first reason."""
+    status = file_status(parsed)
+    return keep_rows(status, F.col("rejected"), ["path", "modification_time", "reason", "malformed"])
+
+
 def header_check(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each file's header against the documented ledger columns."""
     first = F.element_at(split_records(decode_latin1(F.col("content"))), 1)

@@ -38,14 +38,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """The same rows, behind a generator that filters cannot be pushed through.
-
-    Catalyst pushes a filter on a computed column below the projection that
-    computes it, substituting the expression into the filter; for expensive
-    per-row work (parsing a whole file, verifying a MAC) that means doing the
-    work once per reference. Re-emitting each row through ``inline`` keeps
-    later filters above the computation.
+def keep_rows(df: DataFrame, condition, columns: list | None = None) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, selected through a generator.
+
+    Catalyst pushes a ``filter`` on a computed column below the projection
+    that computes it and substitutes the expression into the predicate; for
+    costly per-row work (parsing a whole file, verifying a MAC) that repeats
+    the work once per reference. A generator's output cannot be pushed
+    through, so the work is done once and rows are kept or dropped after it.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.select(F.inline(F.array(F.struct(*cols))))
+    cols = [F.col(f"`{c}`") if isinstance(c, str) else c for c in (columns or df.columns)]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))

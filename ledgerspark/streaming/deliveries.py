@@ -74,9 +74,7 @@ def stage_export_stream(spark: SparkSession, landing: str, output: str, checkpoi
         try:
             staged = X.typed_records(parsed, accepted_only=True, with_source=True)
             write_parquet(staged, _batch_dir(output, "staged", batch_id))
-            status = X.file_status(parsed)
-            write_parquet(status.where(F.col("rejected")).select("path", "modification_time", "reason", "malformed"),
-                          _batch_dir(output, "rejected", batch_id))
+            write_parquet(X.rejected_files(parsed), _batch_dir(output, "rejected", batch_id))
         finally:
             parsed.unpersist()
 
@@ -103,8 +101,7 @@ def cost_fact_stream(spark: SparkSession, landing: str, output: str, checkpoint:
         parsed = X.parse_exports(batch)
         staged = X.typed_records(parsed, accepted_only=True, with_source=True)
         write_parquet(staged, _batch_dir(output, "staged", batch_id))
-        write_parquet(X.file_status(parsed).where(F.col("rejected")).select("path", "reason"),
-                      _batch_dir(output, "rejected", batch_id))
+        write_parquet(X.rejected_files(parsed), _batch_dir(output, "rejected", batch_id))
         this_batch = spark.read.parquet(_batch_dir(output, "staged", batch_id))
         years = this_batch.select(L.year).distinct()
         if this_batch.limit(1).count() == 0:
