@@ -89,7 +89,7 @@ def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) ->
         base = base.withColumn("modification_time", F.lit(None).cast("timestamp"))
     recs = split_records(decode_latin1(F.col("content")))
     rows = base.select("path", "modification_time", recs.alias("_recs"))
-    header_raw = F.transform(split_fields(F.element_at("_recs", 1)), unquote)
+    header_raw = F.transform(split_fields(F.try_element_at("_recs", F.lit(1))), unquote)
     rows = rows.select("path", "modification_time", "_recs",
                        F.coalesce(header_raw, F.array().cast("array<string>")).alias("header_raw"))
     rows = rows.withColumn("header", F.transform("header_raw", lambda h: F.replace(h, F.lit(" "), F.lit("_"))))
@@ -160,7 +160,7 @@ def file_status(parsed: DataFrame) -> DataFrame:
         F.size("records").cast("bigint").alias("records"),
         F.size(bad).cast("bigint").alias("malformed"),
         "rejected",
-        F.when(F.col("rejected"), F.element_at(bad, 1)["reason"]).alias("reason"))
+        F.when(F.col("rejected"), F.try_element_at(bad, F.lit(1))["reason"]).alias("reason"))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def header_check(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each file's header against the documented ledger columns."""
-    first = F.element_at(split_records(decode_latin1(F.col("content"))), 1)
+    first = F.try_element_at(split_records(decode_latin1(F.col("content"))), F.lit(1))
     raw = F.transform(split_fields(first), unquote)
     expected = F.array(*[F.lit(c) for c in layout.columns])
     h = exports.select("path", F.coalesce(raw, F.array().cast("array<string>")).alias("raw"))

@@ -49,3 +49,22 @@ def keep_rows(df: DataFrame, condition, columns: list | None = None) -> DataFram
     """
     cols = [F.col(f"`{c}`") if isinstance(c, str) else c for c in (columns or df.columns)]
     return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
+def read_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Files under ``folder`` as ``path, modification_time, length, content`` (Spark's binaryFile source).
+
+    This is the shape of the delivered-file tables, so export files or
+    encrypted deliveries landed in a folder go through the same jobs.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
+
+
+def read_staged_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The staged ledger at ``path``; raises if no complete staged output is there."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"no complete staged ledger at {path}; stage the exports first")
+    return spark.read.parquet(path)

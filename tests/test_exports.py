@@ -152,3 +152,23 @@ def test_restatement_keeps_newest_file_per_key(spark):
     got = sorted((r.Objeto, r.Vr_Ene_SUM) for r in current.collect())
     # A and C are replaced (C's null level matches null), B stays, D is new.
     assert got == [("A", 10.0), ("A", 11.0), ("B", 2.0), ("C", 30.0), ("D", 40.0)]
+
+
+def test_empty_and_header_only_files(spark):
+    files = _files(spark, {"/in/empty.csv": b"", "/in/header.csv": b"Ano|Negocio\r\n"})
+    status = {r.path: (r.records, r.rejected) for r in X.file_status(X.parse_exports(files)).collect()}
+    assert status == {"/in/empty.csv": (0, False), "/in/header.csv": (0, False)}
+    assert E.stage_exports(files).count() == 0
+
+
+def test_files_from_a_folder(spark, scratch):
+    from ledgerspark.sources.tables import read_files, read_staged_ledger
+    folder = os.path.join(scratch, "landed-exports", "2019")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "dirty.csv"), "wb") as fh:
+        fh.write(DIRTY)
+    staged_dir = os.path.join(scratch, "landed-staged")
+    with pytest.raises(FileNotFoundError):
+        read_staged_ledger(spark, staged_dir)
+    E.stage_exports(read_files(spark, os.path.dirname(folder), glob="*.csv"), output=staged_dir)
+    assert read_staged_ledger(spark, staged_dir).count() == 4
