@@ -409,3 +409,18 @@ def period_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PERIOD_DATES_SQL = ("SELECT *, make_date(ano, " + MONTH_INDEX_SQL.format(col="mes")
                     + ", 1) AS periodo FROM served_cost_long")
+
+
+def cost_to_sales_by_line_territory_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost-to-sales fraction per month, territory, business unit and line.
+
+    The finest grain both facts share: it shows which product lines drive a
+    territory's monthly ratio. Driven from the cost side like every keyed ratio.
+    """
+    c, s = _facts(spark, tables_dir)
+    return measures.cost_to_sales(c, s, [L.period_date, L.territory, L.unit, L.line])
+
+
+COST_TO_SALES_BY_LINE_TERRITORY_MONTH_SQL = _ratio_sql(
+    [_PERIOD_SQL, '"Pais_Territorio_Negocio"', '"Negocio"', '"Linea"'],
+    ["Periodo", "Pais_Territorio_Negocio", "Negocio", "Linea"])

@@ -18,6 +18,7 @@ CASES = [
     (R.cost_to_sales_by_unit_month, R.COST_TO_SALES_BY_UNIT_MONTH_SQL),
     (R.cost_to_sales_by_year_territory, R.COST_TO_SALES_BY_YEAR_TERRITORY_SQL),
     (R.cost_share_by_line, R.COST_SHARE_BY_LINE_SQL),
+    (R.cost_to_sales_by_line_territory_month, R.COST_TO_SALES_BY_LINE_TERRITORY_MONTH_SQL),
     (R.cost_to_sales_grand, R.COST_TO_SALES_GRAND_SQL),
     (R.sales_without_cost_periods, R.SALES_WITHOUT_COST_PERIODS_SQL),
     (R.ledger_report_wide, R.LEDGER_REPORT_WIDE_SQL),
