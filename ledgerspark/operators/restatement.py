@@ -30,3 +30,43 @@ def latest_by_key(rows: DataFrame, key: Sequence[str] | None = None,
     joined = rows.join(winners, on, "inner")
     return (joined.filter(F.struct(*[rows[v] for v in version]) == F.col("_winner"))
             .select(*[rows[c] for c in rows.columns]))
+
+
+def restatement_changes(rows: DataFrame, key: Sequence[str] | None = None,
+                        layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Monthly amounts a re-issued export changed, per natural key.
+
+    For every key held by two or more files: the latest and the previous
+    file (by ``(modification_time, path)``), and one row per month whose
+    amount (the key's rows in that file summed; null when all are null)
+    differs between them. Everything is aggregated to one row per key and
+    file before any join, so a key repeated across a third of the ledger
+    costs one row per file.
+    """
+    key = list(key or layout.natural_key)
+    ver = F.struct(F.col("modification_time"), F.col("path"))
+    months = list(zip(layout.month_columns, layout.month_names))
+    per_file = (rows.groupBy(*key, "modification_time", "path")
+                .agg(*[F.sum(c).alias(n) for c, n in months])
+                .withColumn("_v", ver))
+    latest = per_file.groupBy(*key).agg(F.max("_v").alias("_latest"), F.count(F.lit(1)).alias("_files"))
+    latest = latest.filter(F.col("_files") >= 2)
+    lk = latest.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
+    on = [per_file[k].eqNullSafe(lk[f"_k_{k}"]) for k in key]
+    tagged = per_file.join(lk, on, "inner")
+    older = tagged.filter(F.col("_v") < F.col("_latest"))
+    previous = older.groupBy(*key).agg(F.max("_v").alias("_previous"))
+    new = tagged.filter(F.col("_v") == F.col("_latest")).select(*key, "_latest", *[n for _, n in months])
+    old = per_file.select(*[F.col(k).alias(f"_o_{k}") for k in key], F.col("_v").alias("_ov"),
+                          *[F.col(n).alias(f"_o_{n}") for _, n in months])
+    prev_keys = previous.select(*[F.col(k).alias(f"_p_{k}") for k in key], "_previous")
+    new = new.join(prev_keys, [new[k].eqNullSafe(prev_keys[f"_p_{k}"]) for k in key], "inner")
+    both = new.join(old, [new[k].eqNullSafe(old[f"_o_{k}"]) for k in key] + [F.col("_ov") == F.col("_previous")],
+                    "inner")
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("MES"), F.col(f"_o_{n}").alias("previous_amount"), F.col(n).alias("latest_amount"))
+        for _, n in months]))
+    out = both.select(*[new[k] for k in key], F.col("_previous.path").alias("previous_path"),
+                      F.col("_latest.path").alias("latest_path"), cells.alias("c"))
+    out = out.select(*key, "previous_path", "latest_path", "c.MES", "c.previous_amount", "c.latest_amount")
+    return out.filter(~F.col("previous_amount").eqNullSafe(F.col("latest_amount")))

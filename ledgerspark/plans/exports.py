@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
-from ledgerspark.operators.restatement import latest_by_key
+from ledgerspark.operators.restatement import latest_by_key, restatement_changes
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources import exports as X
 from ledgerspark.sources.tables import is_complete, read_table, write_parquet
@@ -114,3 +114,9 @@ def write_current_ledger(current: DataFrame, output: str) -> DataFrame:
     """Write the merged ledger as a table; rerunning with the same input rewrites the same rows."""
     write_parquet(current, output)
     return current.sparkSession.read.parquet(output)
+
+
+def restatement_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly amounts changed by re-issued exports: previous and latest file per natural key."""
+    staged = stage_exports(read_exports(spark, tables_dir), with_source=True)
+    return restatement_changes(staged)

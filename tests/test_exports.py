@@ -172,3 +172,19 @@ def test_files_from_a_folder(spark, scratch):
         read_staged_ledger(spark, staged_dir)
     E.stage_exports(read_files(spark, os.path.dirname(folder), glob="*.csv"), output=staged_dir)
     assert read_staged_ledger(spark, staged_dir).count() == 4
+
+
+def test_restatement_change_report(spark):
+    from ledgerspark.operators.restatement import restatement_changes
+    head = "Ano|Cia|Negocio|Linea|Objeto|Pais Territorio Negocio|Nivel1|Vr_Ene_SUM|Vr_Feb_SUM\r\n"
+    v1 = (head + "2023|01|0001|001|A|CO|X|1|5\r\n2023|01|0001|001|B|CO|X|2|2\r\n").encode("latin-1")
+    v2 = (head + "2023|01|0001|001|A|CO|X|1|6\r\n2023|01|0001|001|A|CO|X|1|0\r\n"
+          "2023|01|0001|001|B|CO|X|2|2\r\n").encode("latin-1")
+    v3 = (head + "2023|01|0001|001|A|CO|X|4|6\r\n2023|01|0001|001|C|CO|X|9|9\r\n").encode("latin-1")
+    files = _files(spark, {"/in/v1.csv": v1, "/in/v2.csv": v2, "/in/v3.csv": v3})
+    out = restatement_changes(E.stage_exports(files, with_source=True))
+    got = sorted((r.Objeto, r.previous_path, r.latest_path, r.MES, r.previous_amount, r.latest_amount)
+                 for r in out.collect())
+    # A: v2 holds Ene 1+1=2, Feb 6+0=6; v3 holds 4 and 6, so only January changed.
+    # B: v1 and v2 agree. C: one file only.
+    assert got == [("A", "/in/v2.csv", "/in/v3.csv", "ENERO", 2.0, 4.0)]
