@@ -31,6 +31,9 @@ RECORD_PATTERN = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)(?:\n|\z)'
 FIELD_PATTERN = r'(?:^|(?<=\|))("[^"]*+(?:""[^"]*+)*+"|[^|]*+)'
 # A plain decimal: optional minus, digits, optionally a point and digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+UNIT_SEPARATOR = "\u001f"
+# Zero or more plain decimals separated by the unit separator.
+PLAIN_DECIMALS = r"^(?:-?[0-9]+(?:\.[0-9]+)?(?:\x1f-?[0-9]+(?:\.[0-9]+)?)*+)?$"
 EXPORT_NULL_TOKENS = ("NULL", "null", "")
 
 
@@ -105,8 +108,13 @@ def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) ->
 
     def check(x: Column) -> Column:
         values = x["values"]
-        bad_number = F.exists("_pos", lambda p: (p > 0) & F.coalesce(
-            ~F.try_element_at(values, F.greatest(p, F.lit(1))).rlike(PLAIN_DECIMAL), F.lit(False)))
+        # The present numeric cells joined by a unit separator (missing ones
+        # are skipped), checked with one anchored expression; a record holding
+        # the separator itself is checked cell by cell.
+        cells = F.transform("_pos", lambda p: F.when(p > 0, F.try_element_at(values, F.greatest(p, F.lit(1)))))
+        per_cell = F.exists(cells, lambda v: F.coalesce(~v.rlike(PLAIN_DECIMAL), F.lit(False)))
+        joined = ~F.array_join(cells, UNIT_SEPARATOR).rlike(PLAIN_DECIMALS)
+        bad_number = F.when(x["raw"].contains(UNIT_SEPARATOR), per_cell).otherwise(joined)
         n = F.size(values)
         reason = (F.when(n != F.size("header"), F.lit("field_count"))
                   .when(bad_number, F.lit("bad_number")))

@@ -188,3 +188,9 @@ def test_restatement_change_report(spark):
     # A: v2 holds Ene 1+1=2, Feb 6+0=6; v3 holds 4 and 6, so only January changed.
     # B: v1 and v2 agree. C: one file only.
     assert got == [("A", "/in/v2.csv", "/in/v3.csv", "ENERO", 2.0, 4.0)]
+
+
+def test_separator_character_in_an_amount_is_a_bad_number(spark):
+    text = "Ano|Vr_Ene_SUM|Vr_Feb_SUM\r\n2020|1\x1f2|3\r\n".encode("latin-1")
+    parsed = X.parse_exports(_files(spark, {"/in/sep.csv": text}))
+    assert [(r.reason, r.record_no) for r in X.malformed_records(parsed).collect()] == [("bad_number", 1)]
