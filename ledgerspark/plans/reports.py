@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerspark.functions.periods import period_key
+from ledgerspark.functions.periods import period_date, period_key
 from ledgerspark.layout import (
     ANNUAL_NAME, BUDGET_COMPANY, COST_KEYS, COST_LABEL, DEFAULT_LAYOUT, LEDGER_SCHEMA,
     MONTH_COLUMNS, MONTH_NAMES, QUARTER_COLUMNS, QUARTER_NAMES, SALES_KEYS, SALES_LABEL,
@@ -402,7 +402,6 @@ SERVING_DUPLICATE_AUDIT_SQL = (
 
 def period_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row of the long cost serving table plus the first day of its month."""
-    from ledgerspark.functions.periods import period_date
     t = read_table(spark, tables_dir, "served_cost_long")
     return t.withColumn("periodo", period_date(F.col("ano"), F.col("mes")))
 

@@ -135,7 +135,7 @@ def typed_records(parsed: DataFrame, accepted_only: bool = True, with_source: bo
     """
     # Rejected files are dropped inside the generator rather than by a filter:
     # Catalyst would push a filter on the computed flag below the parsing
-    # projections and evaluate the parse once per reference.
+    # projections and evaluate the parse once for every use of the flag.
     records = F.when(~F.col("rejected"), F.col("records")) if accepted_only else F.col("records")
     keep = ["path", "modification_time"] if with_source else []
     names = layout.columns

@@ -44,7 +44,7 @@ def keep_rows(df: DataFrame, condition, columns: list | None = None) -> DataFram
     Catalyst pushes a ``filter`` on a computed column below the projection
     that computes it and substitutes the expression into the predicate; for
     costly per-row work (parsing a whole file, verifying a MAC) that repeats
-    the work once per reference. A generator's output cannot be pushed
+    the work once for every use of the column. A generator's output cannot be pushed
     through, so the work is done once and rows are kept or dropped after it.
     """
     cols = [F.col(f"`{c}`") if isinstance(c, str) else c for c in (columns or df.columns)]

@@ -12,7 +12,7 @@ from ledgerspark.layout import LEDGER_SCHEMA
 from ledgerspark.plans import exports as E
 from ledgerspark.sources import exports as X
 from tests.brute import stage_file
-from tests.oracle import normalized
+from tests.sql_check import normalized
 
 EXPORT_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 

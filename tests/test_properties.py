@@ -14,7 +14,7 @@ from ledgerspark.operators.cleaning import clean_ledger
 from ledgerspark.operators.measures import ratio_percentiles
 from ledgerspark.operators.report import ledger_report
 from ledgerspark.plans.reports import cost_to_sales_by_territory_month, cost_ratio_percentiles, raw_ledger
-from tests.oracle import normalized
+from tests.sql_check import normalized
 
 ALPHABET = FOLD_FROM + LOST_LETTER + "aZ àç|\" ́"
 texts = st.one_of(st.none(), st.sampled_from(["NULL", "null", "", "Null", " NULL"]),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerspark.plans import reports as R
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     (R.ledger_clean, R.LEDGER_CLEAN_SQL),
