@@ -25,3 +25,50 @@ def clean_ledger(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFr
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename columns, each space in a name becoming an underscore."""
     return df.toDF(*[normalize_header_name(c) for c in df.columns])
+
+
+def infer_text_types(df: DataFrame, columns: list[str] | None = None,
+                     sample_rows: int = 10000) -> dict[str, T.DataType]:
+    """Pick int, bigint, double or string for text columns from a bounded sample.
+
+    One aggregate over the first ``sample_rows`` rows counts, per column, the
+    non-null values that do not convert; the narrowest type every sampled
+    value converts to wins. Codes with leading zeros stay text, because
+    ``0007`` would not survive the round trip through a number.
+    """
+    columns = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not columns:
+        return {}
+    sample = df.select(*[F.col(f"`{c}`") for c in columns]).limit(sample_rows)
+    checks = []
+    for i, c in enumerate(columns):
+        v = F.col(f"`{c}`")
+        as_long = v.try_cast("bigint")
+        exact = as_long.isNotNull() & (as_long.cast("string") == v)
+        checks += [
+            F.count(v).alias(f"n{i}"),
+            F.count(F.when(v.isNotNull() & ~exact, 1)).alias(f"notlong{i}"),
+            F.count(F.when(v.isNotNull() & (~exact | (F.abs(as_long) > 2147483647)), 1)).alias(f"notint{i}"),
+            F.count(F.when(v.isNotNull() & (v.try_cast("double").isNull() | v.rlike(r"^-?0[0-9]")), 1))
+            .alias(f"notdouble{i}"),
+        ]
+    row = sample.agg(*checks).first()
+    types: dict[str, T.DataType] = {}
+    for i, c in enumerate(columns):
+        if row[f"n{i}"] == 0:
+            types[c] = T.StringType()
+        elif row[f"notint{i}"] == 0:
+            types[c] = T.IntegerType()
+        elif row[f"notlong{i}"] == 0:
+            types[c] = T.LongType()
+        elif row[f"notdouble{i}"] == 0:
+            types[c] = T.DoubleType()
+        else:
+            types[c] = T.StringType()
+    return types
+
+
+def apply_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Cast the named columns; a value that does not convert becomes null."""
+    return df.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`")
+                       for c in df.columns])

@@ -83,3 +83,15 @@ def test_filter_errors(spark):
     with pytest.raises(TypeError):
         ledger_report(ledger, {"Negocio": 7})
     assert ledger_report(ledger, {"Ano": (">", 2019)}, ["Ano"]).count() == 0
+
+
+def test_infer_text_types(spark):
+    from pyspark.sql import types as T
+    from ledgerspark.operators.cleaning import apply_types, infer_text_types
+    rows = [("12", "0007", "1.5", "x", "3000000000", None), ("-3", "0012", "2", "y", "1", None)]
+    df = spark.createDataFrame(rows, "a string, code string, amount string, name string, big string, empty string")
+    types = infer_text_types(df)
+    assert types == {"a": T.IntegerType(), "code": T.StringType(), "amount": T.DoubleType(),
+                     "name": T.StringType(), "big": T.LongType(), "empty": T.StringType()}
+    typed = apply_types(df, types).first()
+    assert (typed.a, typed.code, typed.amount, typed.big) == (12, "0007", 1.5, 3000000000)
