@@ -10,11 +10,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerspark.layout import DEFAULT_LAYOUT as L
+from ledgerspark.layout import COST_KEYS, DEFAULT_LAYOUT as L, MONTH_NAMES, QUARTER_NAMES, SALES_KEYS
 from ledgerspark.operators.facts import budget_excluded
 from ledgerspark.operators.report import ledger_report
 from ledgerspark.operators.serving import LoadRejected, ServingStore
-from ledgerspark.plans.reports import cleaned_ledger, cost_fact, sales_fact
+from ledgerspark.plans.reports import (
+    ALL_MEASURES_SQL, CLEANED_LEDGER_SQL, COST_FACT_SQL, KEEP_NOT_BUDGET_SQL, SALES_FACT_SQL,
+    cleaned_ledger, cost_fact, sales_fact,
+)
 from ledgerspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -127,3 +130,54 @@ def serving_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 SERVING_SQL_QUERY_SQL = (
     "SELECT ano, mes, count(*) AS n_rows, sum(total_mes) AS total "
     "FROM served_cost_long WHERE ano >= 0 GROUP BY ano, mes")
+
+
+# ---------------------------------------------------------------- SQL statements
+def _serving_sql() -> dict[str, str]:
+    labels = ", ".join(f"'{n}'" for n in (*MONTH_NAMES, *QUARTER_NAMES, "TOTAL_ANUAL"))
+    keys = ["ano", "negocio", "linea", "pais_territorio_negocio", "nivel1", "nivel2", "nivel3", "nivel4", "nivel9"]
+    by_keys = ", ".join(f"{k} NULLS FIRST" for k in keys)
+    month_major = f"coalesce(list_position([{labels}], mes), 18), mes, {by_keys}"
+    cols = ", ".join(keys + ["mes", "total_mes"])
+
+    def long_of(fact_sql: str, have: list[str]) -> str:
+        exprs = []
+        for k in keys:
+            src = next((h for h in have if h.lower() == k), None)
+            exprs.append(f'"{src}" AS {k}' if src else f"CAST(NULL AS VARCHAR) AS {k}")
+        return f"SELECT {', '.join(exprs)}, MES AS mes, TOTAL_MES AS total_mes FROM ({fact_sql})"
+
+    cost_long = long_of(COST_FACT_SQL, list(COST_KEYS))
+    sales_long = long_of(SALES_FACT_SQL, list(SALES_KEYS))
+
+    def numbered(src: str, start: str = "0") -> str:
+        return f"SELECT {start} + row_number() OVER (ORDER BY {month_major}) AS id, {cols} FROM ({src})"
+
+    existing = f"SELECT id, {cols} FROM served_cost_long"
+    next_id = "(SELECT max(id) FROM served_cost_long)"
+    wide_cols = ", ".join(f"{n} AS {n.lower()}" for n in (*MONTH_NAMES, *QUARTER_NAMES, "TOTAL_ANUAL"))
+    wide = (f"SELECT {', '.join(chr(34) + k + chr(34) + ' AS ' + k.lower() for k in COST_KEYS)}, {wide_cols} "
+            f"FROM (SELECT {', '.join(chr(34) + k + chr(34) for k in COST_KEYS)}, {ALL_MEASURES_SQL} "
+            f"FROM ({CLEANED_LEDGER_SQL}) WHERE {KEEP_NOT_BUDGET_SQL} GROUP BY ALL)")
+    wide_measures = ", ".join(n.lower() for n in (*MONTH_NAMES, *QUARTER_NAMES, "TOTAL_ANUAL"))
+    return {
+        "cost_fact_load": numbered(cost_long),
+        "sales_fact_load": numbered(sales_long),
+        "serving_reload": numbered(cost_long),
+        "wide_report_load": (f"SELECT row_number() OVER (ORDER BY {by_keys}) AS id, {', '.join(keys)}, "
+                             f"{wide_measures} FROM ({wide})"),
+        "serving_id_continuation": f"{existing} UNION ALL {numbered(cost_long, next_id)}",
+        "served_year_replace": (f"SELECT * FROM ({existing}) WHERE ano NOT IN (SELECT ano FROM ({cost_long})) "
+                                f"UNION ALL {numbered(cost_long, next_id)}"),
+        "ungrouped_year_load_rejection": existing,
+    }
+
+
+SERVING_SQL = _serving_sql()
+COST_FACT_LOAD_SQL = SERVING_SQL["cost_fact_load"]
+SALES_FACT_LOAD_SQL = SERVING_SQL["sales_fact_load"]
+SERVING_RELOAD_SQL = SERVING_SQL["serving_reload"]
+WIDE_REPORT_LOAD_SQL = SERVING_SQL["wide_report_load"]
+SERVING_ID_CONTINUATION_SQL = SERVING_SQL["serving_id_continuation"]
+SERVED_YEAR_REPLACE_SQL = SERVING_SQL["served_year_replace"]
+UNGROUPED_YEAR_LOAD_REJECTION_SQL = SERVING_SQL["ungrouped_year_load_rejection"]
