@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerspark.operators.cleaning import clean_ledger
 from ledgerspark.operators.facts import cost_fact, sales_fact
 from ledgerspark.operators.serving import ServingStore
 from ledgerspark.plans.exports import stage_exports
@@ -51,8 +50,8 @@ def run_full(spark: SparkSession, archives: DataFrame, keys: DataFrame, store: S
     staging_dir = staging_dir or os.path.join(checkpoint_dir(spark), f"staged-{uuid.uuid4().hex[:12]}")
     staged = stage_archives(archives, keys, output=os.path.join(staging_dir, "ledger"),
                             quarantine=os.path.join(staging_dir, "quarantine"), force=True)
-    # The staged ledger is already clean; cleaning again changes nothing.
-    ledger = clean_ledger(staged)
+    # The staged ledger is already clean; the facts read it as it is.
+    ledger = staged
     counts = {
         COST_TABLE: store.load_long(cost_fact(ledger), COST_TABLE, mode="overwrite"),
         SALES_TABLE: store.load_long(sales_fact(ledger), SALES_TABLE, mode="overwrite"),
