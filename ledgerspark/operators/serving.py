@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ledgerspark.layout import MONTH_NAMES, QUARTER_NAMES, ANNUAL_NAME
-from ledgerspark.operators.ids import with_dense_ids
+from ledgerspark.operators.ids import dense_ids
 
 SERVING_KEYS = ("ano", "negocio", "linea", "pais_territorio_negocio",
                 "nivel1", "nivel2", "nivel3", "nivel4", "nivel9")
@@ -156,8 +156,7 @@ class ServingStore:
             raise ValueError(f"mode must be append or overwrite, not {mode!r}")
         start = 1 if mode == "overwrite" else self.max_id(table) + 1
         try:
-            ided = with_dense_ids(rows, order, start=start)
-            n = ided.count()
+            ided, n = dense_ids(rows, order, start=start)
         except Exception as exc:
             if "NOT NULL constraint failed" in str(exc):
                 raise LoadRejected(_constraint_message(exc)) from exc
@@ -196,8 +195,7 @@ class ServingStore:
         rows = require_not_null(conform_long(df), NOT_NULL)
         start = self.max_id(table) + 1
         try:
-            ided = with_dense_ids(rows, long_order(), start=start)
-            added = ided.count()
+            ided, added = dense_ids(rows, long_order(), start=start)
         except Exception as exc:
             if "NOT NULL constraint failed" in str(exc):
                 raise LoadRejected(_constraint_message(exc)) from exc
