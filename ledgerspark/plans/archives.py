@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.plans.full_run import stage_archives
 from ledgerspark.sources import archives as A
 from ledgerspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "ledger_archives"), read_table(spark, tables_dir, "archive_keys")
@@ -18,9 +22,24 @@ def archive_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.integrity(*_inputs(spark, tables_dir))
 
 
+def report_invalid_tokens(archives: DataFrame, keys: DataFrame, sample: int = 20) -> int:
+    """Log deliveries no listed key opens as errors; returns how many there are."""
+    invalid = A.invalid_tokens(archives, keys)
+    n = invalid.count()
+    if n:
+        paths = [r.path for r in invalid.select("path").limit(sample).collect()]
+        log.error("%d deliveries have an invalid token (no listed key verifies them), e.g. %s", n, paths)
+    return n
+
+
 def decrypt_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plaintext bytes and output file name of every delivery whose token is valid."""
-    return A.decrypt_payloads(*_inputs(spark, tables_dir))
+    """Plaintext bytes and output file name of every delivery whose token is valid.
+
+    Deliveries with an invalid token give no row and are reported as errors.
+    """
+    archives, keys = _inputs(spark, tables_dir)
+    report_invalid_tokens(archives, keys)
+    return A.decrypt_payloads(archives, keys)
 
 
 def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,15 @@ def test_archives_of_sample_tables(spark, sf001):
     ok = {r.path: r.members for r in report if r.status == "ok"}
     members = archive_extract(spark, sf001).groupBy("path").count().collect()
     assert {r.path: r["count"] for r in members} == ok
+
+
+def test_invalid_tokens_are_reported(spark, sf001, caplog):
+    import logging
+    from ledgerspark.plans.archives import decrypt_archives
+    with caplog.at_level(logging.ERROR, logger="ledgerspark.plans.archives"):
+        rows = decrypt_archives(spark, sf001).collect()
+    integrity = {r.path: r.status for r in A.integrity(*[spark.read.parquet(f"{sf001}/{t}.parquet")
+                                                         for t in ("ledger_archives", "archive_keys")]).collect()}
+    assert {r.path for r in rows} == {p for p, s in integrity.items() if s != "invalid_token"}
+    if "invalid_token" in integrity.values():
+        assert "invalid token" in caplog.text
