@@ -20,11 +20,11 @@ import zipfile
 import zlib
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerspark.functions import fernet
-from ledgerspark.sources.tables import keep_rows
+from ledgerspark.sources.tables import keep_rows, write_parquet
 
 # The ZIP reader runs in Python workers; shipping this module's functions by
 # value means executors need no installed copy of the library.
@@ -188,3 +188,22 @@ def integrity(archives: DataFrame, keys: DataFrame) -> DataFrame:
         F.when(F.col("status") != INVALID_TOKEN, F.col("key_id")).alias("key_id"),
         F.when(F.col("status") == OK, F.col("members")).alias("members"),
         F.when(F.col("status") != INVALID_TOKEN, F.col("plain_bytes")).alias("plain_bytes"))
+
+
+def extract_to(archives: DataFrame, keys: DataFrame, members_out: str, quarantine_out: str) -> dict[str, int]:
+    """Extract every delivery once; write the members and the failed deliveries (with reason).
+
+    The extraction is kept (memory, spilling to disk) while both outputs are
+    written, so each delivery is decrypted and unzipped once; a lost block is
+    recomputed from lineage. Returns the number of member rows and of
+    quarantined deliveries.
+    """
+    extracted = extract(archives, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(extracted_members(extracted), members_out)
+        write_parquet(quarantined(extracted), quarantine_out)
+        spark = archives.sparkSession
+        return {"members": spark.read.parquet(members_out).count(),
+                "quarantined": spark.read.parquet(quarantine_out).count()}
+    finally:
+        extracted.unpersist()

@@ -155,3 +155,14 @@ def test_invalid_tokens_are_reported(spark, sf001, caplog):
     assert {r.path for r in rows} == {p for p, s in integrity.items() if s != "invalid_token"}
     if "invalid_token" in integrity.values():
         assert "invalid token" in caplog.text
+
+
+def test_extract_to_writes_members_and_quarantine(spark, scratch, sf001):
+    import os
+    archives = spark.read.parquet(f"{sf001}/ledger_archives.parquet")
+    keys = spark.read.parquet(f"{sf001}/archive_keys.parquet")
+    out = os.path.join(scratch, "extract-to")
+    counts = A.extract_to(archives, keys, os.path.join(out, "members"), os.path.join(out, "quarantine"))
+    statuses = [r.status for r in A.integrity(archives, keys).collect()]
+    assert counts["quarantined"] == sum(s != "ok" for s in statuses)
+    assert counts["members"] == A.extracted_members(A.extract(archives, keys)).count()
