@@ -10,11 +10,43 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerspark.llm import mixing, neighbours, packing, simhash, warc
+from ledgerspark.llm import fingerprints, languages, licences, mixing, neighbours, packing, simhash, toxicity, warc, wrappers
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.tables import read_table
 
 
+def fold(of: int):
+    """A document's fold from 0 to ``of - 1``, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> languages.Model:
+    """Letter statistics of the languages of two thirds of the documents; the rest is held out."""
+    return languages.train(read_table(spark, tables_dir, "documents").where(fold(3) != 1))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading language of every document, and its share."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = languages.identify(docs, language_model(spark, tables_dir))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def toxicity_examples(spark: SparkSession, tables_dir: str) -> toxicity.Examples:
+    """Labelled documents to compare with, from four fifths of the labels; the rest is held out."""
+    labels = read_table(spark, tables_dir, "labels").where(fold(5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.train(docs.join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, with the labelled examples nearest to it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = toxicity.score(docs, toxicity_examples(spark, tables_dir))
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint and the smallest document that near-duplicate links reach."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
@@ -35,10 +67,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def source_weights(names: list[str | None]) -> list[int]:
+    """Weights 3, 1 and 2 in turn for the sources in their order."""
+    return [(3, 1, 2)[k % 3] for k in range(len(names))]
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mixture with source weights 3, 1, 2, repeating, takes of every document."""
     docs = read_table(spark, tables_dir, "documents")
-    mixed = mixing.mix(docs.select("doc_id", "source", "text"), lambda names: [(3, 1, 2)[k % 3] for k in range(len(names))])
+    mixed = mixing.mix(docs.select("doc_id", "source", "text"), source_weights)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -52,3 +89,39 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint against that of its text with the second half replaced, and the next document's.
+
+    The next document is the one with the next smaller id, after the last one the first.
+    """
+    half = (F.col("n_chars") / 2).cast("long")
+    docs = (read_table(spark, tables_dir, "documents")
+            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .select("*", fingerprints.order_minhash("text").alias("print")))
+    pairs = fingerprints.with_next(docs, "doc_id", ["text", "print"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next.text", half))
+    # The generator keeps the edited text's fingerprint from being worked out again for each use.
+    edits = pairs.select("doc_id", "n_chars", "print", F.col("next.print").alias("next_print"), edited.alias("edited")).select(
+        "doc_id", "n_chars", "print", "next_print", F.inline(F.array(F.struct(
+            F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+            fingerprints.order_minhash("edited").alias("edited_print")))))
+    return edits.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text("print").alias("fingerprint"),
+        fingerprints.as_text("edited_print").alias("edited_fingerprint"),
+        fingerprints.likeness("print", "edited_print").alias("near_edited"),
+        fingerprints.likeness("print", "next_print").alias("near_next"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the documents that states a licence, with the licence's family."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licences.scan(docs, licences.train(docs))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = wrappers.extract(pages, wrappers.infer(pages))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
