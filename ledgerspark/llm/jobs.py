@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerspark.llm import fingerprints, languages, licences, mixing, neighbours, packing, simhash, toxicity, warc, wrappers
+from ledgerspark.llm.common import stored, word_count
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.tables import read_table
 
@@ -74,8 +75,9 @@ def source_weights(names: list[str | None]) -> list[int]:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mixture with source weights 3, 1, 2, repeating, takes of every document."""
-    docs = read_table(spark, tables_dir, "documents")
-    mixed = mixing.mix(docs.select("doc_id", "source", "text"), source_weights)
+    sized = stored(read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("words")), "document-sizes")
+    mixed = mixing.mix(sized, source_weights, size_col="words")
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
