@@ -121,8 +121,8 @@ def members(file, start: int, end: int) -> Iterator[bytes]:
 
 def find_copies(pages: DataFrame, id_col: str, payload: str, least_bytes: int) -> DataFrame:
     """``id_col, digest, first``: payloads that equal the one of a smaller id, and that smallest id."""
-    known = pages.select(F.col(id_col), F.sha1(F.encode(payload, "UTF-8")).alias("digest"),
-                         F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= least_bytes)
+    known = stored(pages.where(F.octet_length(payload) >= least_bytes).select(
+        F.col(id_col), F.sha1(F.encode(payload, "UTF-8")).alias("digest")), "payload-digests")
     firsts = known.groupBy("digest").agg(F.min(id_col).alias("first"), F.count("*").alias("n")).where("n > 1")
     return (known.join(firsts, "digest").where(~F.col(id_col).eqNullSafe(F.col("first")) & F.col("first").isNotNull())
             .select(id_col, "digest", "first").distinct())
