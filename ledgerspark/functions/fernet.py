@@ -25,8 +25,8 @@ BLOCK_SIZE = 64  # SHA-256 block size, the HMAC key pad length
 
 
 def urlsafe_b64decode(text: Column) -> Column:
-    """Decode URL-safe base64 text (``-`` and ``_`` for ``+`` and ``/``)."""
-    return F.unbase64(F.translate(text, "-_", "+/"))
+    """Decode URL-safe base64 text (``-`` and ``_`` for ``+`` and ``/``); null if it is damaged."""
+    return F.try_to_binary(F.translate(text, "-_", "+/"), F.lit("base64"))
 
 
 def urlsafe_b64encode(data: Column) -> Column:

@@ -27,19 +27,16 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header_name(c) for c in df.columns])
 
 
-def infer_text_types(df: DataFrame, columns: list[str] | None = None,
-                     sample_rows: int = 10000) -> dict[str, T.DataType]:
-    """Pick int, bigint, double or string for text columns from a bounded sample.
+def infer_text_types(df: DataFrame, columns: list[str] | None = None) -> dict[str, T.DataType]:
+    """Pick int, bigint, double or string for text columns from all their values.
 
-    One aggregate over the first ``sample_rows`` rows counts, per column, the
-    non-null values that do not convert; the narrowest type every sampled
-    value converts to wins. Codes with leading zeros stay text, because
+    One aggregate counts, per column, the non-null values that do not convert;
+    the narrowest type every value converts to wins. Codes with leading zeros stay text, because
     ``0007`` would not survive the round trip through a number.
     """
     columns = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not columns:
         return {}
-    sample = df.select(*[F.col(f"`{c}`") for c in columns]).limit(sample_rows)
     checks = []
     for i, c in enumerate(columns):
         v = F.col(f"`{c}`")
@@ -52,7 +49,7 @@ def infer_text_types(df: DataFrame, columns: list[str] | None = None,
             F.count(F.when(v.isNotNull() & (v.try_cast("double").isNull() | v.rlike(r"^-?0[0-9]")), 1))
             .alias(f"notdouble{i}"),
         ]
-    row = sample.agg(*checks).first()
+    row = df.agg(*checks).first()
     types: dict[str, T.DataType] = {}
     for i, c in enumerate(columns):
         if row[f"n{i}"] == 0:

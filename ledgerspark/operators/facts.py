@@ -8,25 +8,24 @@ exactly twelve month rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
-from ledgerspark.operators.report import ledger_report
+from ledgerspark.operators.report import by_period, not_budget, period_totals
 
 
-def budget_excluded(label: str, layout: LedgerLayout = DEFAULT_LAYOUT) -> dict:
-    return {layout.account: label, layout.company_name: ("!=", layout.budget_company)}
+def account_rows(ledger: DataFrame, label: str, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Rows of one top-level account, without budget rows."""
+    return ledger.where((F.col(layout.account) == label) & not_budget(layout))
 
 
 def cost_fact(ledger: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Absolute monthly cost per year, unit, line, territory and levels 1-4, 9."""
-    return ledger_report(ledger, budget_excluded(layout.cost_label, layout), layout.cost_keys,
-                         include_quarters=False, include_annual=False, long_format=True,
-                         sort=False, layout=layout)
+    costs = account_rows(ledger, layout.cost_label, layout)
+    return by_period(period_totals(costs, layout.cost_keys, layout.month_names, layout), layout)
 
 
 def sales_fact(ledger: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Absolute monthly sales per year, unit, line and territory."""
-    return ledger_report(ledger, budget_excluded(layout.sales_label, layout), layout.sales_keys,
-                         include_quarters=False, include_annual=False, long_format=True,
-                         sort=False, layout=layout)
+    sales = account_rows(ledger, layout.sales_label, layout)
+    return by_period(period_totals(sales, layout.sales_keys, layout.month_names, layout), layout)

@@ -1,94 +1,61 @@
-"""The general P&L report: filter, group, absolute totals, optional unpivot.
+"""Absolute totals of ledger periods: months, stored quarters and the year.
+
+Select rows first with ``ledger.where(...)``, name the keys and the periods
+wanted, and sort or unpivot the result as needed::
+
+    totals = period_totals(ledger.where(not_budget()), ["Ano", "Negocio"], ["ENERO", "TOTAL_ANUAL"])
+    by_period(totals).orderBy("Ano", "MES")
 
 Signed amounts net before the absolute value is taken (``abs(sum(x))``, never
 ``sum(abs(x))``), an empty or all-null sum counts as 0, and the annual total
 adds each row's twelve months first, so a row with any null month adds
-nothing. Quarters come from the stored quarter columns and are never
-recomputed from the months.
+nothing. Quarters come from the stored quarter columns.
 
-Plan shape: pruned Parquet scan with pushed filters, partial hash aggregate,
-one exchange on the group keys, final aggregate, and for long output an
-``Expand`` after the aggregate (aggregating first keeps the unpivot 12 to 17
-times smaller). Sorting adds a range exchange and is off for the facts.
+Plan shape: pruned Parquet scan with pushed filters, partial aggregate, one
+exchange on the keys. Unpivoting comes after the aggregate, which keeps it 12
+to 17 times smaller.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
-from ledgerspark.operators.filters import apply_filters
-
-
-def abs_total(c: Column) -> Column:
-    """Absolute value of the netted sum, 0 when there is nothing to add."""
-    return F.abs(F.coalesce(F.sum(c), F.lit(0.0)))
 
 
-def month_measures(layout: LedgerLayout = DEFAULT_LAYOUT) -> list[Column]:
-    return [abs_total(F.col(c)).alias(n) for c, n in zip(layout.month_columns, layout.month_names)]
+def not_budget(layout: LedgerLayout = DEFAULT_LAYOUT) -> Column:
+    """True for rows of real companies; null, so not selected, where the company has no name."""
+    return F.col(layout.company_name) != layout.budget_company
 
 
-def quarter_measures(layout: LedgerLayout = DEFAULT_LAYOUT) -> list[Column]:
-    return [abs_total(F.col(c)).alias(n) for c, n in zip(layout.quarter_columns, layout.quarter_names)]
+def signed_amounts(layout: LedgerLayout = DEFAULT_LAYOUT) -> dict[str, Column]:
+    """The signed amount that a ledger row adds to each period, by the period's name."""
+    stored = zip([*layout.month_names, *layout.quarter_names], [*layout.month_columns, *layout.quarter_columns])
+    return {name: F.col(column) for name, column in stored} | {
+        layout.annual_name: reduce(add, map(F.col, layout.month_columns))}
 
 
-def annual_measure(layout: LedgerLayout = DEFAULT_LAYOUT) -> Column:
-    row_year = None
-    for c in layout.month_columns:
-        row_year = F.col(c) if row_year is None else row_year + F.col(c)
-    return abs_total(row_year).alias(layout.annual_name)
-
-
-def measure_names(include_quarters: bool, include_annual: bool,
-                  layout: LedgerLayout = DEFAULT_LAYOUT) -> list[str]:
-    names = list(layout.month_names)
-    if include_quarters:
-        names += list(layout.quarter_names)
-    if include_annual:
-        names.append(layout.annual_name)
-    return names
+def period_totals(ledger: DataFrame, keys: Iterable[str] = (), periods: Iterable[str] | None = None,
+                  layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per group of ``keys`` with the absolute total of each period, all seventeen by default.
 
+    Without keys it is one row for the whole ledger, also for an empty one. Null
+    keys form their own group.
+    """
+    amounts = signed_amounts(layout)
+    return ledger.groupBy(*keys).agg(*(
+        F.abs(F.coalesce(F.sum(amounts[name]), F.lit(0.0))).alias(name) for name in periods or amounts))
 
-def ledger_report(
-    df: DataFrame,
-    filters: Mapping[str, Any] | None = None,
-    group_by: Sequence[str] | None = None,
-    include_quarters: bool = True,
-    include_annual: bool = True,
-    long_format: bool = False,
-    sort: bool = True,
-    layout: LedgerLayout = DEFAULT_LAYOUT,
-) -> DataFrame:
-    """Filtered, grouped absolute totals of a (cleaned) ledger.
 
-    ``group_by`` empty or None gives one row of ledger-wide totals, even for
-    an empty input. Null keys form their own group and sort first. In long
-    format each group yields one ``(MES, TOTAL_MES)`` row per measure.
-    """
-    keys = list(group_by or [])
-    measures = month_measures(layout)
-    if include_quarters:
-        measures += quarter_measures(layout)
-    if include_annual:
-        measures.append(annual_measure(layout))
-    filtered = apply_filters(df, filters)
-    wide = filtered.groupBy(*keys).agg(*measures) if keys else filtered.agg(*measures)
-    if sort and keys:
-        wide = wide.orderBy(*keys)
-    if not long_format:
-        return wide
-    names = measure_names(include_quarters, include_annual, layout)
-    return unpivot_periods(wide, keys, names, layout)
-
-
-def unpivot_periods(wide: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                    layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Wide measure columns to ``(MES, TOTAL_MES)`` rows, keeping nulls."""
-    return wide.unpivot(list(keys), list(measures), layout.period_label, layout.period_value)
+def by_period(totals: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """A row for each group and period of ``totals``: its keys, the period's name and its total."""
+    periods = [c for c in totals.columns if c in signed_amounts(layout)]
+    return totals.unpivot([c for c in totals.columns if c not in periods], periods,
+                          layout.period_label, layout.period_value)
 
 
 def filter_month(long_report: DataFrame, month: str,

@@ -39,7 +39,8 @@ def restatement_changes(rows: DataFrame, key: Sequence[str] | None = None,
     For every key held by two or more files: the latest and the previous
     file (by ``(modification_time, path)``), and one row per month whose
     amount (the key's rows in that file summed; null when all are null)
-    differs between them. Everything is aggregated to one row per key and
+    differs between them. Amounts are summed as decimals, so the order of rows
+    makes no difference. Everything is aggregated to one row per key and
     file before any join, so a key repeated across a third of the ledger
     costs one row per file.
     """
@@ -47,7 +48,7 @@ def restatement_changes(rows: DataFrame, key: Sequence[str] | None = None,
     ver = F.struct(F.col("modification_time"), F.col("path"))
     months = list(zip(layout.month_columns, layout.month_names))
     per_file = (rows.groupBy(*key, "modification_time", "path")
-                .agg(*[F.sum(c).alias(n) for c, n in months])
+                .agg(*[F.sum(F.col(c).cast("decimal(28,6)")).cast("double").alias(n) for c, n in months])
                 .withColumn("_v", ver))
     latest = per_file.groupBy(*key).agg(F.max("_v").alias("_latest"), F.count(F.lit(1)).alias("_files"))
     latest = latest.filter(F.col("_files") >= 2)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.plans.full_run import stage_archives
+from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources import archives as A
 from ledgerspark.sources.tables import read_table
 
@@ -22,13 +24,13 @@ def archive_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.integrity(*_inputs(spark, tables_dir))
 
 
-def report_invalid_tokens(archives: DataFrame, keys: DataFrame, sample: int = 20) -> int:
-    """Log deliveries no listed key opens as errors; returns how many there are."""
-    invalid = A.invalid_tokens(archives, keys)
-    n = invalid.count()
+def report_invalid_tokens(archives: DataFrame, keys: DataFrame) -> int:
+    """Write deliveries no listed key opens to a quarantine table and log where; returns how many there are."""
+    folder = f"{checkpoint_dir(archives.sparkSession)}/invalid-tokens-{uuid.uuid4().hex}"
+    A.invalid_tokens(archives, keys).write.parquet(folder)
+    n = archives.sparkSession.read.parquet(folder).count()
     if n:
-        paths = [r.path for r in invalid.select("path").limit(sample).collect()]
-        log.error("%d deliveries have an invalid token (no listed key verifies them), e.g. %s", n, paths)
+        log.error("%d deliveries have an invalid token (no listed key verifies them); they are listed in %s", n, folder)
     return n
 
 

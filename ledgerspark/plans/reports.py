@@ -16,9 +16,9 @@ from ledgerspark.layout import (
 )
 from ledgerspark.operators import audits, measures
 from ledgerspark.operators.cleaning import clean_ledger
-from ledgerspark.operators.facts import budget_excluded, cost_fact as build_cost_fact
+from ledgerspark.operators.facts import account_rows, cost_fact as build_cost_fact
 from ledgerspark.operators.facts import sales_fact as build_sales_fact
-from ledgerspark.operators.report import filter_month, ledger_report
+from ledgerspark.operators.report import by_period, filter_month, not_budget, period_totals
 from ledgerspark.sources.tables import read_table
 
 L = DEFAULT_LAYOUT
@@ -217,11 +217,6 @@ def cost_ratio_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reports
-def _report(spark, tables_dir, filters, keys, quarters=True, annual=True, long_format=False, sort=True):
-    return ledger_report(cleaned_ledger(spark, tables_dir), filters, keys, quarters, annual,
-                         long_format, sort)
-
-
 def _wide_sql(keys, where: str, measures_sql: str = ALL_MEASURES_SQL) -> str:
     select_keys = f"{_keys(keys)}, " if keys else ""
     group = f" GROUP BY {_keys(keys)}" if keys else ""
@@ -234,7 +229,7 @@ _REPORT_KEYS = ["Ano", "Negocio", "Nivel1"]
 
 def ledger_report_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide P&L report per year, unit and top account, budget rows excluded, sorted by keys."""
-    return _report(spark, tables_dir, {L.company_name: ("!=", L.budget_company)}, _REPORT_KEYS)
+    return period_totals(cleaned_ledger(spark, tables_dir).where(not_budget()), _REPORT_KEYS).orderBy(*_REPORT_KEYS)
 
 
 LEDGER_REPORT_WIDE_SQL = _wide_sql(_REPORT_KEYS, KEEP_NOT_BUDGET_SQL)
@@ -242,8 +237,7 @@ LEDGER_REPORT_WIDE_SQL = _wide_sql(_REPORT_KEYS, KEEP_NOT_BUDGET_SQL)
 
 def ledger_report_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same report in long form, one row per group and period label (17 per group)."""
-    return _report(spark, tables_dir, {L.company_name: ("!=", L.budget_company)}, _REPORT_KEYS,
-                   long_format=True, sort=False)
+    return by_period(period_totals(cleaned_ledger(spark, tables_dir).where(not_budget()), _REPORT_KEYS))
 
 
 LEDGER_REPORT_LONG_SQL = (
@@ -253,7 +247,8 @@ LEDGER_REPORT_LONG_SQL = (
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve monthly absolute totals per year and territory, no filter."""
-    return _report(spark, tables_dir, None, [L.year, L.territory], quarters=False, annual=False)
+    totals = period_totals(cleaned_ledger(spark, tables_dir), [L.year, L.territory], L.month_names)
+    return totals.orderBy(L.year, L.territory)
 
 
 MONTHLY_TOTALS_SQL = _wide_sql(["Ano", "Pais_Territorio_Negocio"], "", MONTH_MEASURES_SQL)
@@ -261,8 +256,7 @@ MONTHLY_TOTALS_SQL = _wide_sql(["Ano", "Pais_Territorio_Negocio"], "", MONTH_MEA
 
 def quarterly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute totals of the stored quarters per year and business unit, no filter."""
-    wide = _report(spark, tables_dir, None, [L.year, L.unit], quarters=True, annual=False)
-    return wide.select(L.year, L.unit, *L.quarter_names)
+    return period_totals(cleaned_ledger(spark, tables_dir), [L.year, L.unit], L.quarter_names).orderBy(L.year, L.unit)
 
 
 QUARTERLY_TOTALS_SQL = _wide_sql(["Ano", "Negocio"], "", QUARTER_MEASURES_SQL)
@@ -270,9 +264,8 @@ QUARTERLY_TOTALS_SQL = _wide_sql(["Ano", "Negocio"], "", QUARTER_MEASURES_SQL)
 
 def annual_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute annual cost per year, unit and line, budget rows excluded."""
-    wide = _report(spark, tables_dir, budget_excluded(L.cost_label), [L.year, L.unit, L.line],
-                   quarters=False, annual=True)
-    return wide.select(L.year, L.unit, L.line, L.annual_name)
+    keys = [L.year, L.unit, L.line]
+    return period_totals(account_rows(cleaned_ledger(spark, tables_dir), L.cost_label), keys, [L.annual_name]).orderBy(*keys)
 
 
 ANNUAL_TOTAL_SQL = _wide_sql(["Ano", "Negocio", "Linea"],
@@ -281,7 +274,7 @@ ANNUAL_TOTAL_SQL = _wide_sql(["Ano", "Negocio", "Linea"],
 
 def grand_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of ledger-wide absolute totals, no filter, no grouping."""
-    return _report(spark, tables_dir, None, None)
+    return period_totals(cleaned_ledger(spark, tables_dir))
 
 
 GRAND_TOTALS_SQL = _wide_sql([], "")
@@ -289,8 +282,8 @@ GRAND_TOTALS_SQL = _wide_sql([], "")
 
 def filtered_report_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide report from 2022 on per year and top account, budget rows excluded."""
-    return _report(spark, tables_dir, {L.year: (">=", 2022), L.company_name: ("!=", L.budget_company)},
-                   [L.year, L.account])
+    recent = cleaned_ledger(spark, tables_dir).where((F.col(L.year) >= 2022) & not_budget())
+    return period_totals(recent, [L.year, L.account]).orderBy(L.year, L.account)
 
 
 FILTERED_REPORT_COMPARE_SQL = _wide_sql(["Ano", "Nivel1"], f"\"Ano\" >= 2022 AND {KEEP_NOT_BUDGET_SQL}")
@@ -298,7 +291,8 @@ FILTERED_REPORT_COMPARE_SQL = _wide_sql(["Ano", "Nivel1"], f"\"Ano\" >= 2022 AND
 
 def cost_breakdown_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide cost report per year and cost sub-accounts (levels 2 and 3)."""
-    return _report(spark, tables_dir, budget_excluded(L.cost_label), [L.year, "Nivel2", "Nivel3"])
+    keys = [L.year, "Nivel2", "Nivel3"]
+    return period_totals(account_rows(cleaned_ledger(spark, tables_dir), L.cost_label), keys).orderBy(*keys)
 
 
 COST_BREAKDOWN_BY_ACCOUNT_SQL = _wide_sql(["Ano", "Nivel2", "Nivel3"],
@@ -307,8 +301,8 @@ COST_BREAKDOWN_BY_ACCOUNT_SQL = _wide_sql(["Ano", "Nivel2", "Nivel3"],
 
 def sales_by_territory_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly and annual absolute sales per year and territory, budget rows excluded."""
-    return _report(spark, tables_dir, budget_excluded(L.sales_label), [L.year, L.territory],
-                   quarters=False, annual=True)
+    sales = account_rows(cleaned_ledger(spark, tables_dir), L.sales_label)
+    return period_totals(sales, [L.year, L.territory], [*L.month_names, L.annual_name]).orderBy(L.year, L.territory)
 
 
 SALES_BY_TERRITORY_YEAR_SQL = _wide_sql(["Ano", "Pais_Territorio_Negocio"],

@@ -11,8 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerspark.layout import COST_KEYS, DEFAULT_LAYOUT as L, MONTH_NAMES, QUARTER_NAMES, SALES_KEYS
-from ledgerspark.operators.facts import budget_excluded
-from ledgerspark.operators.report import ledger_report
+from ledgerspark.operators.facts import account_rows
+from ledgerspark.operators.report import by_period, not_budget, period_totals
 from ledgerspark.operators.serving import LoadRejected, ServingStore
 from ledgerspark.plans.reports import (
     ALL_MEASURES_SQL, CLEANED_LEDGER_SQL, COST_FACT_SQL, KEEP_NOT_BUDGET_SQL, SALES_FACT_SQL,
@@ -52,8 +52,7 @@ def sales_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide report at the serving grain: every account, budget rows excluded."""
-    return ledger_report(cleaned_ledger(spark, tables_dir), {L.company_name: ("!=", L.budget_company)},
-                         L.cost_keys, sort=False)
+    return period_totals(cleaned_ledger(spark, tables_dir).where(not_budget()), L.cost_keys)
 
 
 def wide_report_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,8 +80,7 @@ def served_year_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cost_by_unit_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long monthly cost report grouped by business unit alone: it has no year."""
-    return ledger_report(cleaned_ledger(spark, tables_dir), budget_excluded(L.cost_label), [L.unit],
-                         include_quarters=False, include_annual=False, long_format=True, sort=False)
+    return by_period(period_totals(account_rows(cleaned_ledger(spark, tables_dir), L.cost_label), [L.unit], L.month_names))
 
 
 def ungrouped_year_load_rejection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,10 +30,6 @@ from ledgerspark.sources.tables import keep_rows, write_parquet
 # value means executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on the key ring: every delivery is checked against every listed
-# key, so the ring travels to each task as one small value.
-MAX_KEYS = 1024
-
 INVALID_TOKEN = "invalid_token"
 CORRUPT_ZIP = "corrupt_zip"
 OK = "ok"
@@ -42,12 +38,9 @@ OK = "ok"
 def key_ring(keys: DataFrame) -> DataFrame:
     """One row holding every key's HMAC pads and encryption half.
 
-    Raises if the ring holds more than ``MAX_KEYS`` keys, the bound that
-    makes shipping it to every task safe.
+    Every delivery is checked against every listed key, so the ring travels to
+    each task. It has about 200 bytes for a key that was ever issued.
     """
-    n = keys.count()
-    if n > MAX_KEYS:
-        raise ValueError(f"key ring has {n} keys, more than the supported {MAX_KEYS}")
     ipad, opad, enc = fernet.key_material(F.col("fernet_key"))
     ring = keys.select(F.struct(F.col("key_id").cast("bigint").alias("key_id"), ipad.alias("ipad"),
                                 opad.alias("opad"), enc.alias("enc")).alias("k"))
@@ -99,6 +92,9 @@ def encrypt_payloads(files: DataFrame, keys: DataFrame) -> DataFrame:
     Output ``path`` is the input path followed by ``.enc``.
     """
     current = keys.filter(F.col("valid_to").isNull())
+    n = current.count()
+    if n != 1:
+        raise ValueError(f"encryption needs one current key, the key table has {n}")
     ring = key_ring(current)
     t = files.withColumn("_ring", ring.scalar()).withColumn("_k", F.try_element_at("_ring", F.lit(1)))
     token = fernet.encrypt_token(F.col("content"), F.col("_k.ipad"), F.col("_k.opad"), F.col("_k.enc"))
@@ -112,7 +108,8 @@ _EXTRACT_ARROW = pa.schema([
     ("path", pa.string()), ("member", pa.string()), ("content", pa.binary()), ("member_no", pa.int32()),
     ("members", pa.int32()), ("status", pa.string()), ("key_id", pa.int64()), ("plain_bytes", pa.int64()),
     ("error", pa.string())])
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError, OSError)
+_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError, OSError,
+               RuntimeError)  # zipfile raises it for a member that needs a password
 
 
 def _read_zip(data: bytes, keep_content: bool):

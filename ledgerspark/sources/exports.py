@@ -30,10 +30,10 @@ RECORD_PATTERN = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)(?:\n|\z)'
 # field (with "" escapes) or a run of non-separator characters.
 FIELD_PATTERN = r'(?:^|(?<=\|))("[^"]*+(?:""[^"]*+)*+"|[^|]*+)'
 # A plain decimal: optional minus, digits, optionally a point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 UNIT_SEPARATOR = "\u001f"
 # Zero or more plain decimals separated by the unit separator.
-PLAIN_DECIMALS = r"^(?:-?[0-9]+(?:\.[0-9]+)?(?:\x1f-?[0-9]+(?:\.[0-9]+)?)*+)?$"
+PLAIN_DECIMALS = r"^(?:-?[0-9]+(?:\.[0-9]+)?(?:\x1f-?[0-9]+(?:\.[0-9]+)?)*+)?\z"
 EXPORT_NULL_TOKENS = ("NULL", "null", "")
 
 

@@ -35,7 +35,8 @@ def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int |
                  glob: str | None = None) -> DataFrame:
     """Stream of files in ``landing`` (and its subfolders) as ``path, modification_time, length, content``."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))  # a late delivery may carry an old modification time
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:

@@ -120,10 +120,19 @@ def test_key_material_stays_out_of_plans(spark):
     assert KEY_A not in plan and base64.urlsafe_b64decode(KEY_A).hex() not in plan.lower()
 
 
-def test_key_ring_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(A, "MAX_KEYS", 1)
-    with pytest.raises(ValueError, match="key ring"):
-        A.key_ring(keys(spark, (1, KEY_A, False), (2, KEY_B, True)))
+def test_any_damage_to_a_token_is_an_invalid_token(spark):
+    """The token with one byte altered, or cut short, never stops the job."""
+    token = SPEC_TOKEN.encode()
+    damaged = {f"/d/{k}-{c}.enc": token[:k] + c.encode() + token[k + 1:] for k in (0, 5, 50, len(token) - 3) for c in "!=\n"}
+    damaged |= {f"/d/cut-{n}.enc": token[:-n] for n in range(1, 9)}
+    got = A.invalid_tokens(files(spark, damaged), keys(spark, (1, KEY_A, True)))
+    assert {r["path"] for r in got.collect()} == set(damaged)
+
+
+def test_encryption_needs_one_current_key(spark):
+    for ring in (((1, KEY_A, False),), ((1, KEY_A, True), (2, KEY_B, True))):
+        with pytest.raises(ValueError, match="one current key"):
+            A.encrypt_payloads(files(spark, {"/d/x": b"x"}), keys(spark, *ring))
 
 
 @pytest.mark.parametrize("path,expected", [

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from ledgerspark.layout import COST_LABEL, SALES_LABEL
 from ledgerspark.operators import measures
 from ledgerspark.operators.facts import cost_fact, sales_fact
-from ledgerspark.operators.filters import UnknownOperatorError
-from ledgerspark.operators.report import ledger_report
+from ledgerspark.operators.report import by_period, not_budget, period_totals
 from tests.ledger_rows import golden_ledger
 
-NOT_BUDGET = {"Nombre_Cia": ("!=", "PRESUPUESTOS")}
-
 
 def test_wide_report(spark):
     keys = ["Nivel1", "Pais_Territorio_Negocio", "Nivel9"]
-    wide = ledger_report(golden_ledger(spark), NOT_BUDGET, keys)
+    wide = period_totals(golden_ledger(spark).where(not_budget()), keys).orderBy(*keys)
     got = [tuple(r) for r in wide.select(*keys, "ENERO", "FEBRERO", "MARZO", "TRIMESTRE_1", "TOTAL_ANUAL")
            .collect()]
     assert got == [
@@ -55,34 +52,18 @@ def test_facts_and_ratios(spark):
 
 def test_grand_totals_of_empty_input(spark):
     empty = golden_ledger(spark).limit(0)
-    row = ledger_report(empty).collect()
+    row = period_totals(empty).collect()
     assert len(row) == 1 and all(v == 0.0 for v in row[0])
 
 
-@pytest.mark.parametrize("quarters", [True, False])
-@pytest.mark.parametrize("annual", [True, False])
-@pytest.mark.parametrize("long_format", [True, False])
-def test_flag_combinations(spark, quarters, annual, long_format):
+@pytest.mark.parametrize("periods", [None, ["ENERO"], ["TRIMESTRE_2", "TOTAL_ANUAL"]])
+def test_chosen_periods(spark, periods):
     keys = ["Nivel1", "Pais_Territorio_Negocio"]
-    out = ledger_report(golden_ledger(spark), NOT_BUDGET, keys, quarters, annual, long_format)
-    n_measures = 12 + 4 * quarters + annual
-    groups = 4
-    if long_format:
-        assert out.columns == keys + ["MES", "TOTAL_MES"]
-        assert out.count() == groups * n_measures
-    else:
-        assert len(out.columns) == len(keys) + n_measures and out.count() == groups
-
-
-def test_filter_errors(spark):
-    ledger = golden_ledger(spark)
-    with pytest.raises(UnknownOperatorError):
-        ledger_report(ledger, {"Ano": ("==", 2019)})
-    with pytest.raises(UnknownOperatorError):
-        ledger_report(ledger, {"Ano": ("<>", 2019)})
-    with pytest.raises(TypeError):
-        ledger_report(ledger, {"Negocio": 7})
-    assert ledger_report(ledger, {"Ano": (">", 2019)}, ["Ano"]).count() == 0
+    wide = period_totals(golden_ledger(spark).where(not_budget()), keys, periods)
+    assert wide.columns[2:] == periods if periods else len(wide.columns) == 2 + 17
+    assert wide.count() == 4
+    long = by_period(wide)
+    assert long.columns == keys + ["MES", "TOTAL_MES"] and long.count() == 4 * (len(wide.columns) - 2)
 
 
 def test_infer_text_types(spark):

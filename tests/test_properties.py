@@ -12,7 +12,7 @@ from ledgerspark.functions.text import clean_text
 from ledgerspark.layout import FOLD_FROM, LOST_LETTER
 from ledgerspark.operators.cleaning import clean_ledger
 from ledgerspark.operators.measures import ratio_percentiles
-from ledgerspark.operators.report import ledger_report
+from ledgerspark.operators.report import by_period, period_totals
 from ledgerspark.plans.reports import cost_to_sales_by_territory_month, cost_ratio_percentiles, raw_ledger
 from tests.sql_check import normalized
 
@@ -53,10 +53,10 @@ def test_long_rows_and_partitioning(spark, rows, partitions):
     df = spark.createDataFrame(data, LEDGER_SCHEMA)
     keys = ["Ano", "Negocio"]
     groups = len({(y, u) for u, y, _ in rows})
-    long_out = ledger_report(df, None, keys, long_format=True)
+    long_out = by_period(period_totals(df, keys))
     assert long_out.count() == groups * 17
-    one = normalized(ledger_report(df.coalesce(1), None, keys).collect())
-    many = normalized(ledger_report(df.repartition(partitions), None, keys).collect())
+    one = normalized(period_totals(df.coalesce(1), keys).collect())
+    many = normalized(period_totals(df.repartition(partitions), keys).collect())
     assert one == many
 
 
