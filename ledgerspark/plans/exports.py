@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
@@ -39,10 +39,27 @@ def export_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.header_check(read_exports(spark, tables_dir))
 
 
+def output_folder(exports: DataFrame, job: str) -> str:
+    """Folder in the session's checkpoint folder for a job's output over exactly these files.
+
+    Its name holds a hash of all paths, times and contents, so a rerun over the
+    same files finds the earlier output and any other set of files gets its own.
+    """
+    file = F.xxhash64(*exports.columns).cast("decimal(38,0)")
+    total = exports.agg(F.xxhash64(F.count(F.lit(1)), F.sum(file))).first()[0]
+    return os.path.join(checkpoint_dir(exports.sparkSession), f"{job}-{total & (2**64 - 1):016x}")
+
+
 def export_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every malformed data record of the delivered files, with its reason."""
-    bad = X.malformed_records(X.parse_exports(read_exports(spark, tables_dir)))
-    return bad.select("path", "record_no", "reason", "fields")
+    """Every malformed data record of the delivered files, with its reason.
+
+    The records are also kept with their raw text, as a table in the checkpoint folder.
+    """
+    exports = read_exports(spark, tables_dir)
+    folder = output_folder(exports, "malformed-records")
+    if not is_complete(spark, folder):
+        write_parquet(X.malformed_records(X.parse_exports(exports)), folder)
+    return spark.read.parquet(folder).select("path", "record_no", "reason", "fields")
 
 
 def stage_exports(exports: DataFrame, output: str | None = None, force: bool = False,
@@ -54,69 +71,73 @@ def stage_exports(exports: DataFrame, output: str | None = None, force: bool = F
     a complete staged output already exists (its commit marker is present),
     in which case it is read back; ``force`` re-reads the source and rewrites,
     keeping no intermediate copy. ``rejects`` receives one row per rejected
-    file with its reason, and the malformed records with their raw text
-    under ``rejects/records``. Returns the staged ledger.
+    file with its reason under ``rejects/files``, and the malformed records with
+    their raw text under ``rejects/records``. The files are parsed once for all
+    outputs. Returns the staged ledger.
     """
     spark = exports.sparkSession
     if output and not force and is_complete(spark, output):
         return spark.read.parquet(output)
     parsed = X.parse_exports(exports, layout)
-    staged = X.typed_records(parsed, accepted_only=True, with_source=with_source, layout=layout)
-    if rejects:
-        write_parquet(X.rejected_files(parsed).select("path", "reason", "malformed"),
-                      os.path.join(rejects, "files"))
-        write_parquet(X.malformed_records(parsed), os.path.join(rejects, "records"))
-    if not output:
-        return staged
-    write_parquet(staged, output)
-    return spark.read.parquet(output)
+    if not output and not rejects:
+        return X.accepted_records(parsed, with_source, layout)
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if rejects:
+            write_parquet(X.rejected_files(parsed).select("path", "reason", "malformed"),
+                          os.path.join(rejects, "files"))
+            write_parquet(X.malformed_records(parsed), os.path.join(rejects, "records"))
+        if output:
+            write_parquet(X.accepted_records(parsed, with_source, layout), output)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(output) if output else X.accepted_records(parsed, with_source, layout)
+
+
+def staged_with_source(exports: DataFrame) -> DataFrame:
+    """The staged ledger with each row's file, staged once for the same files."""
+    folder = output_folder(exports, "staged-ledger")
+    return stage_exports(exports, os.path.join(folder, "ledger"), rejects=os.path.join(folder, "rejected"),
+                         with_source=True)
 
 
 def ledger_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every accepted export file's records as the cleaned, typed ledger."""
-    return stage_exports(read_exports(spark, tables_dir))
+    return staged_with_source(read_exports(spark, tables_dir)).select(*DEFAULT_LAYOUT.columns)
 
 
 def staged_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows staged, files read and files rejected, in one row."""
-    parsed = X.parse_exports(read_exports(spark, tables_dir))
-    return parsed.agg(
-        F.coalesce(F.sum(F.when(~F.col("rejected"), F.size("records"))), F.lit(0)).cast("bigint")
+    exports = read_exports(spark, tables_dir)
+    # Files with the same path, time and content are one file to the parser, but each is counted.
+    copies = exports.groupBy(F.struct("path", "modification_time", F.xxhash64("content").alias("content_hash"))
+                             .alias("file")).agg(F.count(F.lit(1)).alias("copies"))
+    status = X.file_status(X.parse_exports(exports))
+    return copies.join(status, "file", "left").agg(
+        F.coalesce(F.sum(F.when(F.col("malformed") == 0, F.col("records"))), F.lit(0)).cast("bigint")
         .alias("staged_rows"),
-        F.count(F.lit(1)).alias("files_read"),
-        F.count(F.when(F.col("rejected"), 1)).alias("files_rejected"))
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("files_read"),
+        F.coalesce(F.sum(F.when(F.col("malformed") > 0, F.col("copies"))), F.lit(0)).alias("files_rejected"))
 
 
-def restate(staged_with_source: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+def restate(staged: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The current ledger: per natural key, the rows of the newest file holding it."""
-    current = latest_by_key(staged_with_source, layout=layout)
+    current = latest_by_key(staged, layout=layout)
     return current.select(*layout.columns)
 
 
-def restate_exports(exports: DataFrame, work_dir: str, output: str) -> DataFrame:
-    """Stage every export once (with its source file), restate, write the merged ledger.
-
-    Staging to Parquet first means the files are parsed once, although the
-    restatement reads the staged rows twice (to find the newest file per key
-    and to keep its rows). Rerunning with the same files rewrites the same rows.
-    """
-    staged = stage_exports(exports, output=os.path.join(work_dir, "staged"), force=True, with_source=True)
-    return write_current_ledger(restate(staged), output)
-
-
 def export_restatement_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current ledger from all exports, re-issued rows replacing earlier ones by natural key."""
-    work = os.path.join(checkpoint_dir(spark), f"restatement-{uuid.uuid4().hex[:12]}")
-    return restate_exports(read_exports(spark, tables_dir), work, os.path.join(work, "current"))
+    """Current ledger from all exports, re-issued rows replacing earlier ones by natural key.
 
-
-def write_current_ledger(current: DataFrame, output: str) -> DataFrame:
-    """Write the merged ledger as a table; rerunning with the same input rewrites the same rows."""
-    write_parquet(current, output)
-    return current.sparkSession.read.parquet(output)
+    The merged ledger is a table that a rerun without new files leaves as it is.
+    """
+    exports = read_exports(spark, tables_dir)
+    output = output_folder(exports, "current-ledger")
+    if not is_complete(spark, output):
+        write_parquet(restate(staged_with_source(exports)), output)
+    return spark.read.parquet(output)
 
 
 def restatement_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly amounts changed by re-issued exports: previous and latest file per natural key."""
-    staged = stage_exports(read_exports(spark, tables_dir), with_source=True)
-    return restatement_changes(staged)
+    return restatement_changes(staged_with_source(read_exports(spark, tables_dir)))

@@ -12,6 +12,7 @@ import logging
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerspark.operators.facts import cost_fact, sales_fact
@@ -32,16 +33,25 @@ def stage_archives(archives: DataFrame, keys: DataFrame, output: str | None = No
     """Encrypted deliveries straight to the staged ledger.
 
     Each member is one export file, staged exactly as a delivered export;
-    failed deliveries contribute nothing. Decrypted bytes never touch disk;
-    only the staged ledger (and the quarantine, if asked) is written.
+    failed deliveries contribute nothing. With ``output``, each delivery is
+    decrypted and unzipped once for the staged ledger and the quarantine.
     """
     extracted = A.extract(archives, keys)
-    members = A.extracted_members(extracted)
-    as_files = members.select(F.concat_ws("!", "path", "member").alias("path"), "content")
-    rejects = os.path.join(quarantine, "members") if quarantine else None
-    if quarantine:
-        write_parquet(A.quarantined(extracted), os.path.join(quarantine, "deliveries"))
-    return stage_exports(as_files, output=output, force=force, rejects=rejects)
+    if not output:
+        return stage_exports(_member_files(extracted))
+    extracted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine:
+            write_parquet(A.quarantined(extracted), os.path.join(quarantine, "deliveries"))
+        return stage_exports(_member_files(extracted), output=output, force=force,
+                             rejects=os.path.join(quarantine, "members") if quarantine else None)
+    finally:
+        extracted.unpersist()
+
+
+def _member_files(extracted: DataFrame) -> DataFrame:
+    """Archive members in the shape of delivered export files."""
+    return A.extracted_members(extracted).select(F.concat_ws("!", "path", "member").alias("path"), "content")
 
 
 def run_full(spark: SparkSession, archives: DataFrame, keys: DataFrame, store: ServingStore,

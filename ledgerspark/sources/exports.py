@@ -2,39 +2,37 @@
 
 An export is one pipe-separated Latin-1 text file with a header record. Files
 arrive as rows ``(path, modification_time, length, content)`` (the layout of
-Spark's ``binaryFile`` source). Fields quoted with ``"`` may hold ``|`` and
-line breaks, ``""`` is a quote, and ``NULL``, ``null``, an empty field or
-``""`` mean missing.
-
-Each file is parsed inside its own row with built-in expressions: the text is
-cut into records by a quote-aware regular expression, each record into fields
-by another, and a file's acceptance is an ``exists`` over its records. Staging
-is therefore one scan, no shuffle and one write; files are independent, so
-parallelism grows with the number of files. Both expressions are written as
-unrolled loops with possessive quantifiers, so matching is linear and the
-regex engine's recursion depth is bounded by the number of quoted fields in a
-record rather than by its length.
+Spark's ``binaryFile`` source). A quote at the start of a field opens a quoted
+field, which may hold ``|`` and line breaks, with ``""`` for a quote; one that
+is never closed runs to the end of the file. Any other quote is an ordinary
+character. ``NULL``, ``null``, an empty field or ``""`` mean missing.
+
+Only cutting a file into records happens file by file. The records are then
+dealt out to all tasks, so one large file is checked and typed in parallel.
+The expressions use possessive quantifiers: matching is linear and doesn't
+recurse, however long a record is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from ledgerspark.functions.text import fold_accents
+from ledgerspark.functions.text import fold_accents, null_tokens
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
 from ledgerspark.sources.tables import keep_rows
 
-# One record: unquoted characters and quoted chunks up to a line feed or the end.
-RECORD_PATTERN = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)(?:\n|\z)'
-# One field, starting at the record start or after a separator: a quoted
-# field (with "" escapes) or a run of non-separator characters.
-FIELD_PATTERN = r'(?:^|(?<=\|))("[^"]*+(?:""[^"]*+)*+"|[^|]*+)'
+# The quoted start of a field, up to its closing quote or the end of the text.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+# One record: fields joined by separators, up to a line feed or the end.
+RECORD_PATTERN = rf'((?:{QUOTED})?+[^|\n]*+(?:\|(?:{QUOTED})?+[^|\n]*+)*+)(?:\n|\z)'
+HEADER_PATTERN = rf'\A[\r\n]*+{RECORD_PATTERN}'
+# One field of a record, at its start or after a separator.
+FIELD_PATTERN = rf'(?:^|(?<=\|))((?:{QUOTED})?+[^|]*+)'
+# What a field with a quoted start holds: the quoted text and what follows it.
+QUOTED_FIELD = r'\A"([^"]*+(?:""[^"]*+)*+)(?:"|\z)([^|]*+)'
 # A plain decimal: optional minus, digits, optionally a point and digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
-UNIT_SEPARATOR = "\u001f"
-# Zero or more plain decimals separated by the unit separator.
-PLAIN_DECIMALS = r"^(?:-?[0-9]+(?:\.[0-9]+)?(?:\x1f-?[0-9]+(?:\.[0-9]+)?)*+)?\z"
-EXPORT_NULL_TOKENS = ("NULL", "null", "")
+INTEGER = r"^-?[0-9]+\z"
 
 
 def decode_latin1(content: Column) -> Column:
@@ -54,136 +52,108 @@ def split_records(text: Column) -> Column:
     return F.filter(recs, lambda r: r != F.lit(""))
 
 
-def split_fields(record: Column) -> Column:
-    """Array of the raw fields of one record, quotes still on."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+def unquote(field: Column) -> Column:
+    """The text of a field: a quoted start without its quotes, and all that follows it."""
+    inner = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED_FIELD, 2))).otherwise(field)
 
 
-def unquote(field: Column) -> Column:
-    """Strip the quotes of a quoted field and turn ``""`` into ``"``."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+def split_fields(record: Column) -> Column:
+    """Array of the texts of a record's fields; most records hold no quote and are simply split."""
+    quoted = F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), unquote)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, r"\|", -1))
 
 
-def field_value(field: Column) -> Column:
-    """The text a field stands for: unquoted, null for a missing-value token."""
-    v = unquote(field)
-    return F.when(field.isNotNull() & ~v.isin(*EXPORT_NULL_TOKENS), v)
+def header_names(names: Column) -> Column:
+    """Header names with each space turned to an underscore."""
+    return F.transform(names, lambda h: F.replace(h, F.lit(" "), F.lit("_")))
 
 
-def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per file: header names and the parsed, checked records.
-
-    Columns: ``path, modification_time, header_raw`` (names as written),
-    ``header`` (spaces turned to ``_``), ``records`` (array of
-    ``record_no, raw, n_fields, values, reason``; ``values`` are
-    the unquoted fields with missing-value tokens as null) and ``rejected``. ``reason`` is
-    ``field_count`` for a record whose field count differs from the header's,
-    else ``bad_number`` when the year or an amount is neither missing nor a
-    plain decimal, else null.
-
-    Select rows of the result with ``typed_records``, ``rejected_files`` or
-    ``malformed_records``, not with ``filter``: see ``keep_rows``.
-    """
-    cols = ["path", "content"] + [c for c in ("modification_time",) if c in exports.columns]
-    base = exports.select(*cols)
-    if "modification_time" not in base.columns:
-        base = base.withColumn("modification_time", F.lit(None).cast("timestamp"))
-    recs = split_records(decode_latin1(F.col("content")))
-    rows = base.select("path", "modification_time", recs.alias("_recs"))
-    header_raw = F.transform(split_fields(F.try_element_at("_recs", F.lit(1))), unquote)
-    rows = rows.select("path", "modification_time", "_recs",
-                       F.coalesce(header_raw, F.array().cast("array<string>")).alias("header_raw"))
-    rows = rows.withColumn("header", F.transform("header_raw", lambda h: F.replace(h, F.lit(" "), F.lit("_"))))
-    numeric = [layout.year] + layout.double_columns
-    rows = rows.withColumn("_pos", F.array(*[
-        F.array_position(F.col("header"), F.lit(c)).cast("int") for c in numeric]))
-    data = F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
-    # Fields are split and cleaned in a first pass so that the checks below
-    # read them through a lambda variable instead of re-evaluating them.
-    split = F.transform(data, lambda raw, i: F.struct(
-        (i + 1).cast("bigint").alias("record_no"), raw.alias("raw"),
-        F.transform(split_fields(raw), field_value).alias("values")))
-
-    def check(x: Column) -> Column:
-        values = x["values"]
-        # The present numeric cells joined by a unit separator (missing ones
-        # are skipped), checked with one anchored expression; a record holding
-        # the separator itself is checked cell by cell.
-        cells = F.transform("_pos", lambda p: F.when(p > 0, F.try_element_at(values, F.greatest(p, F.lit(1)))))
-        per_cell = F.exists(cells, lambda v: F.coalesce(~v.rlike(PLAIN_DECIMAL), F.lit(False)))
-        joined = ~F.array_join(cells, UNIT_SEPARATOR).rlike(PLAIN_DECIMALS)
-        bad_number = F.when(x["raw"].contains(UNIT_SEPARATOR), per_cell).otherwise(joined)
-        n = F.size(values)
-        reason = (F.when(n != F.size("header"), F.lit("field_count"))
-                  .when(bad_number, F.lit("bad_number")))
-        return F.struct(x["record_no"], F.when(reason.isNotNull(), x["raw"]).alias("raw"),
-                        n.cast("int").alias("n_fields"), values.alias("values"), reason.alias("reason"))
-
-    rows = rows.select("path", "modification_time", "header_raw", "header",
-                       F.transform(split, check).alias("records"))
-    return rows.withColumn("rejected", F.exists("records", lambda r: r["reason"].isNotNull()))
-
-
-def typed_records(parsed: DataFrame, accepted_only: bool = True, with_source: bool = False,
-                  layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Ledger rows of the parsed files, in the ledger's names and types, accents folded.
-
-    Header names are matched per file, so column order may differ between
-    files; a column missing from a header is null, extra columns are dropped.
+def read_records(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per data record: ``file, record_no, raw, positions, header_fields``.
+
+    ``file`` identifies the delivered file by path, modification time and a
+    hash of its content. ``positions`` holds the place of each ledger column in
+    that file's header, 0 where it is missing.
     """
-    # Rejected files are dropped inside the generator rather than by a filter:
-    # Catalyst would push a filter on the computed flag below the parsing
-    # projections and evaluate the parse once for every use of the flag.
-    records = F.when(~F.col("rejected"), F.col("records")) if accepted_only else F.col("records")
-    keep = ["path", "modification_time"] if with_source else []
-    names = layout.columns
-    pos = [F.array_position(F.col("header"), F.lit(c)).cast("int").alias(f"_p{i}")
-           for i, c in enumerate(names)]
-    rec = parsed.select(*keep, *pos, F.explode(records).alias("r"))
-    out = []
-    for i, f in enumerate(layout.schema.fields):
-        p = F.col(f"_p{i}")
-        v = F.when(p > 0, F.try_element_at(F.col("r.values"), F.greatest(p, F.lit(1))))
-        if isinstance(f.dataType, T.StringType):
-            out.append(fold_accents(v).alias(f.name))
-        else:
-            out.append(v.try_cast(f.dataType).alias(f.name))
-    extra = [F.col(c) for c in keep] + ([F.col("r.record_no").alias("record_no")] if with_source else [])
-    return rec.select(*out, *extra)
+    time = F.col("modification_time") if "modification_time" in exports.columns else F.lit(None).cast("timestamp")
+    file = F.struct("path", time.alias("modification_time"), F.xxhash64("content").alias("content_hash"))
+    files = exports.select(file.alias("file"), split_records(decode_latin1(F.col("content"))).alias("records"))
+    files = files.withColumn("header", header_names(split_fields(F.get("records", F.lit(0)))))
+    positions = F.array(*[F.array_position("header", F.lit(c)).cast("int") for c in layout.columns])
+    # The outer form keeps Catalyst from deriving a filter that would cut the file a second time.
+    records = files.select("file", positions.alias("positions"), F.size("header").alias("header_fields"),
+                           F.posexplode_outer("records").alias("record_no", "raw"))
+    return (records.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))
+            .repartition("file", "record_no"))
 
 
-def malformed_records(parsed: DataFrame) -> DataFrame:
-    """Every malformed data record: ``path, record_no, reason, fields, raw``."""
-    bad = parsed.select("path", F.explode(F.filter("records", lambda r: r["reason"].isNotNull())).alias("r"))
-    return bad.select("path", "r.record_no", "r.reason", F.col("r.n_fields").alias("fields"), "r.raw")
+def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every data record of the files, checked and typed.
+
+    Columns: ``file, record_no, reason, fields, raw`` and the ledger's columns,
+    accents folded. Header names are matched per file, so column order may
+    differ between files; a column missing from a header is null, extra
+    columns are dropped. ``reason`` is ``field_count`` for a record whose field
+    count differs from the header's, else ``bad_number`` when the year is
+    neither missing nor an integer or an amount neither missing nor a plain
+    decimal, else null. ``raw`` is kept for malformed records only.
+    """
+    rows = read_records(exports, layout).withColumn("values", split_fields(F.col("raw")))
+    cells = F.transform("positions", lambda p: F.get("values", p - 1))
+    rows = rows.withColumn("cells", F.transform(cells, lambda c: null_tokens(c)))
+    cell = {c: F.get("cells", F.lit(i)) for i, c in enumerate(layout.columns)}
+    year = cell[layout.year]
+    bad_year = year.isNotNull() & (~year.rlike(INTEGER) | year.try_cast("int").isNull())
+    bad_amount = F.exists(F.array(*[cell[c] for c in layout.double_columns]),
+                          lambda v: v.isNotNull() & ~v.rlike(PLAIN_DECIMAL))
+    reason = (F.when(F.size("values") != F.col("header_fields"), "field_count")
+              .when(bad_year | bad_amount, "bad_number"))
+    typed = [(fold_accents(cell[f.name]) if isinstance(f.dataType, T.StringType)
+              else cell[f.name].try_cast(f.dataType)).alias(f.name) for f in layout.schema.fields]
+    return (rows.withColumn("reason", reason)
+            .select("file", "record_no", "reason", F.size("values").alias("fields"),
+                    F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"), *typed))
 
 
 def file_status(parsed: DataFrame) -> DataFrame:
-    """Per file: records, malformed records, whether it is rejected and the first reason."""
-    bad = F.filter("records", lambda r: r["reason"].isNotNull())
-    return parsed.select(
-        "path", "modification_time",
-        F.size("records").cast("bigint").alias("records"),
-        F.size(bad).cast("bigint").alias("malformed"),
-        "rejected",
-        F.when(F.col("rejected"), F.try_element_at(bad, F.lit(1))["reason"]).alias("reason"))
+    """Per file with data records: how many, how many malformed, and the first one's reason."""
+    return parsed.groupBy("file").agg(
+        F.count(F.lit(1)).alias("records"), F.count("reason").alias("malformed"),
+        F.min(F.when(F.col("reason").isNotNull(), F.struct("record_no", "reason")))["reason"].alias("reason"))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
-    """The rejected files of ``file_status`` with their first reason."""
-    status = file_status(parsed)
-    return keep_rows(status, F.col("rejected"), ["path", "modification_time", "reason", "malformed"])
+    """Files with a malformed record: ``path, modification_time, reason, malformed``."""
+    return (file_status(parsed).where("malformed > 0")
+            .select("file.path", "file.modification_time", "reason", "malformed"))
+
+
+def accepted_records(parsed: DataFrame, with_source: bool = False,
+                     layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Ledger rows of the files without a malformed record, with their file and number if asked.
+
+    The parsed records are read twice, to find the rejected files and to drop
+    their rows; persist them where parsing twice costs more.
+    """
+    rejected = file_status(parsed).where("malformed > 0").select("file")
+    source = ["file.path", "file.modification_time", "record_no"] if with_source else []
+    return parsed.join(rejected, "file", "left_anti").select(*layout.columns, *source)
+
+
+def malformed_records(parsed: DataFrame) -> DataFrame:
+    """Every malformed data record: ``path, record_no, reason, fields, raw``."""
+    return keep_rows(parsed, F.col("reason").isNotNull(),
+                     [F.col("file.path").alias("path"), "record_no", "reason", "fields", "raw"])
 
 
 def header_check(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Each file's header against the documented ledger columns."""
-    first = F.try_element_at(split_records(decode_latin1(F.col("content"))), F.lit(1))
-    raw = F.transform(split_fields(first), unquote)
+    """Each file's header against the documented ledger columns; reads only the first record."""
+    first = F.regexp_replace(F.regexp_extract(decode_latin1(F.col("content")), HEADER_PATTERN, 1), r"\r\z", "")
+    names = F.when(first != "", split_fields(first))
     expected = F.array(*[F.lit(c) for c in layout.columns])
-    h = exports.select("path", F.coalesce(raw, F.array().cast("array<string>")).alias("raw"))
-    h = h.withColumn("norm", F.transform("raw", lambda x: F.replace(x, F.lit(" "), F.lit("_"))))
+    h = exports.select("path", F.coalesce(names, F.array().cast("array<string>")).alias("raw"))
+    h = h.withColumn("norm", header_names(F.col("raw")))
     return h.select(
         "path",
         F.size("raw").cast("int").alias("header_fields"),

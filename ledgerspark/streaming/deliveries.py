@@ -73,7 +73,7 @@ def stage_export_stream(spark: SparkSession, landing: str, output: str, checkpoi
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = X.parse_exports(batch).persist()
         try:
-            staged = X.typed_records(parsed, accepted_only=True, with_source=True)
+            staged = X.accepted_records(parsed, with_source=True)
             write_parquet(staged, _batch_dir(output, "staged", batch_id))
             write_parquet(X.rejected_files(parsed), _batch_dir(output, "rejected", batch_id))
         finally:
@@ -100,7 +100,7 @@ def cost_fact_stream(spark: SparkSession, landing: str, output: str, checkpoint:
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = X.parse_exports(batch)
-        staged = X.typed_records(parsed, accepted_only=True, with_source=True)
+        staged = X.accepted_records(parsed, with_source=True)
         write_parquet(staged, _batch_dir(output, "staged", batch_id))
         write_parquet(X.rejected_files(parsed), _batch_dir(output, "rejected", batch_id))
         this_batch = spark.read.parquet(_batch_dir(output, "staged", batch_id))

@@ -9,6 +9,7 @@ import re
 from ledgerspark.layout import FOLD_FROM, FOLD_TO, LEDGER_SCHEMA, LOST_LETTER
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+INTEGER = re.compile(r"-?[0-9]+")
 TOKENS = {"NULL", "null", ""}
 FOLD = {ord(a): b for a, b in zip(FOLD_FROM, FOLD_TO)} | {ord(LOST_LETTER): None}
 
@@ -28,14 +29,15 @@ def stage_file(content: bytes):
     """``(rejected, rows, malformed)`` of one export file."""
     recs = records(content)
     header = [h.replace(" ", "_") for h in recs[0]]
-    numeric = ["Ano"] + [f.name for f in LEDGER_SCHEMA.fields if f.dataType.typeName() == "double"]
+    numeric = {f.name: NUMBER for f in LEDGER_SCHEMA.fields if f.dataType.typeName() == "double"} | {"Ano": INTEGER}
     malformed, rows = [], []
     for no, rec in enumerate(recs[1:], start=1):
         if len(rec) != len(header):
             malformed.append((no, "field_count", len(rec)))
             continue
         values = dict(zip(header, rec))
-        if any(c in values and values[c] not in TOKENS and not NUMBER.fullmatch(values[c]) for c in numeric):
+        if any(c in values and values[c] not in TOKENS and not pattern.fullmatch(values[c])
+               for c, pattern in numeric.items()):
             malformed.append((no, "bad_number", len(rec)))
             continue
         row = []

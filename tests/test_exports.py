@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,11 +45,13 @@ def test_dirty_file_stages(spark):
     ("2023|0001|002|x|1|extra\r\n", "field_count"),
     ("2023|0001|002\r\n", "field_count"),
     ("20x3|0001|002|x|1\r\n", "bad_number"),
+    ("2019.0|0001|002|x|1\r\n", "bad_number"),
+    ("99999999999|0001|002|x|1\r\n", "bad_number"),
 ])
 def test_malformed_record_rejects_file(spark, bad, reason):
     files = _files(spark, {"/in/good.csv": DIRTY, "/in/bad.csv": DIRTY + bad.encode("latin-1")})
     parsed = X.parse_exports(files)
-    status = {r.path: (r.rejected, r.reason) for r in X.file_status(parsed).collect()}
+    status = {r.file.path: (r.malformed > 0, r.reason) for r in X.file_status(parsed).collect()}
     assert status == {"/in/good.csv": (False, None), "/in/bad.csv": (True, reason)}
     bad_rows = X.malformed_records(parsed).collect()
     assert [(r.path, r.record_no, r.reason) for r in bad_rows] == [("/in/bad.csv", 5, reason)]
@@ -156,8 +159,7 @@ def test_restatement_keeps_newest_file_per_key(spark):
 
 def test_empty_and_header_only_files(spark):
     files = _files(spark, {"/in/empty.csv": b"", "/in/header.csv": b"Ano|Negocio\r\n"})
-    status = {r.path: (r.records, r.rejected) for r in X.file_status(X.parse_exports(files)).collect()}
-    assert status == {"/in/empty.csv": (0, False), "/in/header.csv": (0, False)}
+    assert X.file_status(X.parse_exports(files)).count() == 0
     assert E.stage_exports(files).count() == 0
 
 
@@ -194,3 +196,41 @@ def test_separator_character_in_an_amount_is_a_bad_number(spark):
     text = "Ano|Vr_Ene_SUM|Vr_Feb_SUM\r\n2020|1\x1f2|3\r\n".encode("latin-1")
     parsed = X.parse_exports(_files(spark, {"/in/sep.csv": text}))
     assert [(r.reason, r.record_no) for r in X.malformed_records(parsed).collect()] == [("bad_number", 1)]
+
+
+# Made-up records with quotes in odd places: inside a field, after a closing quote, never closed.
+STRAY_QUOTES = [
+    '2020|pipe 5"|1\r\n2021|b|2\r\n2022|c|3\r\n',
+    '2020|"a"bc|1\r\n2021|"a"b"c"|2\r\n',
+    '2020|"a ""q"" | b"x|1\r\n2021|""|2\r\n2022|""""|3\r\n',
+    '2020|a|1\r\n2021|"never closed|2\r\n2022|c|3\r\n',
+    '"2020|a|1\r\n2021|b|2\r\n',
+    '2020|a|1\r\n\r\n2021||\r\n|"x\r\n\r\ny"|4',
+]
+
+
+@pytest.mark.parametrize("body", STRAY_QUOTES)
+def test_stray_quotes_match_python_csv_reader(spark, body):
+    content = ("Ano|Nivel9|Vr_Ene_SUM\r\n" + body).encode("latin-1")
+    files = _files(spark, {"/in/quotes.csv": content})
+    _, rows, bad = stage_file(content)
+    parsed = X.parse_exports(files)
+    assert sorted((r.record_no, r.reason, r.fields) for r in X.malformed_records(parsed).collect()) == bad
+    good = parsed.where("reason is null").select(*LEDGER_SCHEMA.fieldNames())
+    assert normalized([tuple(r) for r in good.collect()]) == normalized(rows)
+
+
+def test_records_of_one_file_are_parsed_by_many_tasks(spark):
+    letters = random.Random(0)
+    text = "Ano|Nivel9|Vr_Ene_SUM\r\n" + "".join(f"2020|{letters.randbytes(30).hex()}|1.5\r\n" for _ in range(100_000))
+    files = _files(spark, {"/in/large.csv": text.encode("latin-1")})
+    parsed = X.parse_exports(files)
+    tasks = parsed.groupBy(F.spark_partition_id()).agg(F.count("Nivel9").alias("rows")).collect()
+    assert len(tasks) > 1 and sum(r.rows for r in tasks) == 100_000
+
+
+def test_jobs_keep_their_outputs(spark, sf0001):
+    first, second = (E.ledger_stage(spark, sf0001).inputFiles() for _ in range(2))
+    assert first == second and all(".zstd." in f for f in first)
+    merged = [E.export_restatement_upsert(spark, sf0001).inputFiles() for _ in range(2)]
+    assert merged[0] == merged[1]
