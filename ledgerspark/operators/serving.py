@@ -141,15 +141,15 @@ class ServingStore:
         if not overwrite:
             ordered.write.insertInto(self.name(table))
             return
-        # insertInto takes the overwrite mode from the session, read when the
-        # command runs; scope it to this write.
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, overwrite)
+        # insertInto takes the overwrite mode from the session of the rows (in a
+        # stream's batch not the store's own), read when the command runs.
+        key, conf = "spark.sql.sources.partitionOverwriteMode", rows.sparkSession.conf
+        previous = conf.get(key)
+        conf.set(key, overwrite)
         try:
             ordered.write.insertInto(self.name(table), overwrite=True)
         finally:
-            self.spark.conf.set(key, previous)
+            conf.set(key, previous)
 
     def _load(self, rows: DataFrame, table: str, mode: str, order: list[Column]) -> int:
         if mode not in ("append", "overwrite"):
@@ -184,8 +184,8 @@ class ServingStore:
         self._write(require_not_null(conformed, NOT_NULL), table, None)
         return self.spark.table(self.name(table)).count()
 
-    def replace_years(self, df: DataFrame, table: str) -> tuple[int, int]:
-        """Replace every year present in ``df`` with its rows; other years stay.
+    def replace_years(self, df: DataFrame, table: str, years: Sequence[int] = ()) -> tuple[int, int]:
+        """Replace every year present in ``df``, and all of ``years``, with the rows of ``df``; other years stay.
 
         Returns ``(rows removed, rows added)``. The new rows' ids continue
         after the largest id the table held before. Only the partitions of
@@ -200,10 +200,13 @@ class ServingStore:
             if "NOT NULL constraint failed" in str(exc):
                 raise LoadRejected(_constraint_message(exc)) from exc
             raise
-        years = ided.select("ano").distinct()
+        filled = {r[0] for r in ided.select("ano").distinct().collect()}
         existing = self.spark.table(self.name(table))
-        removed = existing.join(years, "ano", "left_semi").count()
+        removed = existing.where(F.col("ano").isin(*filled, *years)).count()
         self._write(ided, table, "dynamic")
+        for year in set(years) - filled:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (ano = {int(year)})")
+        self.spark.catalog.refreshTable(self.name(table))
         return removed, added
 
     def drop(self, table: str) -> None:

@@ -1,7 +1,8 @@
 """Continuous staging of delivered files.
 
-Deliveries land as files in a folder; Spark's ``binaryFile`` stream source
-picks them up oldest first (by modification time). Each micro-batch is
+Deliveries land in a folder, as files (``landed_files``) or as Parquet rows that
+hold each file's path, time and content (``landed_rows``); the jobs take either
+stream. Each micro-batch is
 processed with ``foreachBatch`` and written under ``batch=<id>`` with
 overwrite, so when a batch is re-run after a failure (same id, same files,
 as logged in the checkpoint's offset log) it replaces its own output:
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.layout import DEFAULT_LAYOUT
@@ -31,7 +32,7 @@ L = DEFAULT_LAYOUT
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1,
+def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                  glob: str | None = None) -> DataFrame:
     """Stream of files in ``landing`` (and its subfolders) as ``path, modification_time, length, content``."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -45,6 +46,15 @@ def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int |
             .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
+def landed_rows(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of deliveries that other jobs write to ``landing`` as Parquet rows of the same four columns."""
+    reader = (spark.readStream.schema("path string, modification_time timestamp, length bigint, content binary")
+              .option("maxFileAge", "36500d"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landing)
+
+
 def _batch_dir(root: str, part: str, batch_id: int) -> str:
     return os.path.join(root, part, f"batch={batch_id}")
 
@@ -62,8 +72,8 @@ def read_batches(spark: SparkSession, root: str, part: str, columns: list[str] |
 
 
 # ---------------------------------------------------------------- exports
-def stage_export_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def stage_export_stream(exports: DataFrame, output: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
     """Stage export files as they land.
 
     Accepted files' rows go to ``output/staged`` (zstd Parquet, with their
@@ -79,7 +89,7 @@ def stage_export_stream(spark: SparkSession, landing: str, output: str, checkpoi
         finally:
             parsed.unpersist()
 
-    return _run(landed_files(spark, landing, max_files_per_trigger), handle, checkpoint, available_now)
+    return _run(exports, handle, checkpoint, available_now)
 
 
 def staged_ledger(spark: SparkSession, output: str) -> DataFrame:
@@ -88,31 +98,37 @@ def staged_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- cost fact
-def cost_fact_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                     store: ServingStore, table: str = "costos_totales_largo",
-                     available_now: bool = True, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def cost_fact_stream(exports: DataFrame, output: str, checkpoint: str, store: ServingStore,
+                     table: str = "costos_totales_largo", available_now: bool = True) -> StreamingQuery:
     """Keep the long cost serving table current as export files land.
 
-    Each batch stages its files, then recomputes the cost fact of the years
-    those files touch from every staged file (the newest file per natural
-    key wins), and replaces exactly those years in the serving table. Work
-    per batch grows with the touched years, not with the whole history.
+    Each batch stages its files by year, then recomputes the cost fact of the
+    years those files touch from every staged file (the newest file per natural
+    key wins), and replaces exactly those years in the serving table; a year
+    left without cost rows goes. A batch reads the touched years only.
     """
+    source = [T.StructField("path", T.StringType()), T.StructField("modification_time", T.TimestampType())]
+    schema = T.StructType(L.schema.fields + source)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = X.parse_exports(batch)
-        staged = X.accepted_records(parsed, with_source=True)
-        write_parquet(staged, _batch_dir(output, "staged", batch_id))
-        write_parquet(X.rejected_files(parsed), _batch_dir(output, "rejected", batch_id))
-        this_batch = spark.read.parquet(_batch_dir(output, "staged", batch_id))
-        years = this_batch.select(L.year).distinct()
-        if this_batch.limit(1).count() == 0:
+        spark = batch.sparkSession
+        parsed = X.parse_exports(batch).persist()
+        try:
+            staged = X.accepted_records(parsed, with_source=True)
+            write_parquet(staged, _batch_dir(output, "staged", batch_id), partition_by=[L.year])
+            write_parquet(X.rejected_files(parsed), _batch_dir(output, "rejected", batch_id))
+        finally:
+            parsed.unpersist()
+        landed = spark.read.schema(schema).parquet(_batch_dir(output, "staged", batch_id))
+        # Fiscal years, so a few dozen values at most.
+        years = [r[0] for r in landed.select(L.year).where(F.col(L.year).isNotNull()).distinct().collect()]
+        if not years:
             return
-        history = spark.read.parquet(os.path.join(output, "staged"))
-        touched = history.join(years, L.year, "left_semi")
-        current = latest_by_key(touched).select(*L.columns)
-        store.replace_years(cost_fact(current), table)
+        history = spark.read.schema(schema).parquet(os.path.join(output, "staged"))
+        current = latest_by_key(history.where(F.col(L.year).isin(years))).select(*L.columns)
+        store.replace_years(cost_fact(current), table, years)
 
-    return _run(landed_files(spark, landing, max_files_per_trigger), handle, checkpoint, available_now)
+    return _run(exports, handle, checkpoint, available_now)
 
 
 def served_cost_fact(store: ServingStore, table: str = "costos_totales_largo") -> DataFrame:
@@ -123,9 +139,8 @@ def served_cost_fact(store: ServingStore, table: str = "costos_totales_largo") -
 
 
 # ---------------------------------------------------------------- archives
-def extract_archive_stream(spark: SparkSession, landing: str, keys: DataFrame, output: str,
-                           checkpoint: str, available_now: bool = True,
-                           max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def extract_archive_stream(archives: DataFrame, keys: DataFrame, output: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
     """Authenticate, decrypt and unzip deliveries as they land.
 
     Members go to ``output/members``; failed deliveries with their reason to
@@ -139,7 +154,7 @@ def extract_archive_stream(spark: SparkSession, landing: str, keys: DataFrame, o
         finally:
             extracted.unpersist()
 
-    return _run(landed_files(spark, landing, max_files_per_trigger), handle, checkpoint, available_now)
+    return _run(archives, handle, checkpoint, available_now)
 
 
 def extracted_members(spark: SparkSession, output: str) -> DataFrame:
