@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.plans.full_run import stage_archives
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources import archives as A
-from ledgerspark.sources.tables import read_table
+from ledgerspark.sources.tables import read_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +45,27 @@ def decrypt_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per member of every delivery that authenticates and unzips."""
-    return A.extracted_members(A.extract(*_inputs(spark, tables_dir)))
+    """One row per member of every delivery that authenticates and unzips.
+
+    The others are written with their reason to a quarantine table; decrypted bytes are not written.
+    """
+    archives, keys = _inputs(spark, tables_dir)
+    extracted = A.extract(archives, keys)
+    write_parquet(A.quarantined(extracted), f"{_new_folder(spark, 'archive-extract')}/quarantine")
+    return A.extracted_members(extracted)
 
 
 def archive_ledger_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encrypted deliveries straight to the staged, cleaned ledger."""
-    return stage_archives(*_inputs(spark, tables_dir))
+    """Encrypted deliveries straight to the staged, cleaned ledger, with failed deliveries and members beside it."""
+    folder = _new_folder(spark, "archive-ledger")
+    return stage_archives(*_inputs(spark, tables_dir), output=f"{folder}/ledger", quarantine=f"{folder}/quarantine")
+
+
+def _new_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run's output; the log says where it is."""
+    folder = f"{checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def encrypt_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

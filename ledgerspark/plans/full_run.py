@@ -39,7 +39,7 @@ def stage_archives(archives: DataFrame, keys: DataFrame, output: str | None = No
     extracted = A.extract(archives, keys)
     if not output:
         return stage_exports(_member_files(extracted))
-    extracted.persist(StorageLevel.MEMORY_AND_DISK)
+    extracted.persist(StorageLevel.MEMORY_ONLY)  # decrypted files are not spilled to disk
     try:
         if quarantine:
             write_parquet(A.quarantined(extracted), os.path.join(quarantine, "deliveries"))
