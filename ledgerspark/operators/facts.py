@@ -8,6 +8,8 @@ exactly twelve month rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
@@ -29,3 +31,14 @@ def sales_fact(ledger: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> Data
     """Absolute monthly sales per year, unit, line and territory."""
     sales = account_rows(ledger, layout.sales_label, layout)
     return by_period(period_totals(sales, layout.sales_keys, layout.month_names, layout), layout)
+
+
+def planned_and_actual(ledger: DataFrame, label: str, keys: Sequence[str],
+                       layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """One account's long fact for companies and for the budget at once, told apart by ``is_budget``.
+
+    Rows with no company name are neither.
+    """
+    rows = ledger.where((F.col(layout.account) == label) & F.col(layout.company_name).isNotNull())
+    marked = rows.withColumn("is_budget", F.col(layout.company_name) == layout.budget_company)
+    return by_period(period_totals(marked, [*keys, "is_budget"], layout.month_names, layout), layout)

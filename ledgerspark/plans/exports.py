@@ -120,6 +120,14 @@ def staged_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("malformed") > 0, F.col("copies"))), F.lit(0)).alias("files_rejected"))
 
 
+def staged_ledger_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, companies and account paths of each staged year, to spot a delivery that lost rows."""
+    levels = [f"Nivel{n}" for n in range(1, 10)]
+    return ledger_stage(spark, tables_dir).groupBy(DEFAULT_LAYOUT.year).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("Cia").alias("companies"),
+        F.count_distinct(F.struct(*levels)).alias("accounts"))
+
+
 def restate(staged: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The current ledger: per natural key, the rows of the newest file holding it."""
     current = latest_by_key(staged, layout=layout)

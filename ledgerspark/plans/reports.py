@@ -14,7 +14,7 @@ from ledgerspark.layout import (
     ANNUAL_NAME, BUDGET_COMPANY, COST_KEYS, COST_LABEL, DEFAULT_LAYOUT, LEDGER_SCHEMA,
     MONTH_COLUMNS, MONTH_NAMES, QUARTER_COLUMNS, QUARTER_NAMES, SALES_KEYS, SALES_LABEL,
 )
-from ledgerspark.operators import audits, measures
+from ledgerspark.operators import audits, measures, trends
 from ledgerspark.operators.cleaning import clean_ledger
 from ledgerspark.operators.facts import account_rows, cost_fact as build_cost_fact
 from ledgerspark.operators.facts import sales_fact as build_sales_fact
@@ -417,3 +417,62 @@ def cost_to_sales_by_line_territory_month(spark: SparkSession, tables_dir: str)
 COST_TO_SALES_BY_LINE_TERRITORY_MONTH_SQL = _ratio_sql(
     [_PERIOD_SQL, '"Pais_Territorio_Negocio"', '"Negocio"', '"Linea"'],
     ["Periodo", "Pais_Territorio_Negocio", "Negocio", "Linea"])
+
+
+# ---------------------------------------------------------------- trends
+def cost_share_change_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost as a percentage of sales per unit and line, against the month before and a year earlier."""
+    return trends.share_changes(cost_share_by_line(spark, tables_dir), "cost_share_pct")
+
+
+def _earlier_share_sql(name: str, months: int) -> str:
+    return (f"LEFT JOIN s {name} ON {name}.Periodo = s.Periodo - INTERVAL {months} MONTH "
+            f"AND {name}.Negocio IS NOT DISTINCT FROM s.Negocio AND {name}.Linea IS NOT DISTINCT FROM s.Linea")
+
+
+COST_SHARE_CHANGE_BY_LINE_SQL = (
+    f"WITH s AS (SELECT * FROM ({COST_SHARE_BY_LINE_SQL})) SELECT s.Periodo, s.Negocio, s.Linea, s.cost_share_pct, "
+    f"m.cost_share_pct AS previous_month_pct, s.cost_share_pct - m.cost_share_pct AS month_change, "
+    f"y.cost_share_pct AS previous_year_pct, s.cost_share_pct - y.cost_share_pct AS year_change "
+    f"FROM s {_earlier_share_sql('m', 1)} {_earlier_share_sql('y', 12)}")
+
+
+def budget_variance_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual cost and sales against the budget per month, business unit and line."""
+    return trends.budget_variance(cleaned_ledger(spark, tables_dir))
+
+
+def _side_sql(name: str, fact_sql: str) -> str:
+    return (f"SELECT {_PERIOD_SQL} AS Periodo, \"Negocio\", \"Linea\", \"Nivel1\", '{name}' AS side, TOTAL_MES "
+            f"FROM ({fact_sql})")
+
+
+_BUDGET_ONLY_SQL = f"\"Nombre_Cia\" = '{BUDGET_COMPANY}'"
+BUDGET_VARIANCE_BY_LINE_SQL = (
+    "SELECT Periodo, \"Negocio\", \"Linea\", \"Nivel1\", actual, budget, "
+    "coalesce(actual, 0) - coalesce(budget, 0) AS variance, "
+    "CASE WHEN coalesce(budget, 0) = 0 THEN 0 ELSE 100 * actual / budget END AS achieved_pct FROM ("
+    "SELECT Periodo, \"Negocio\", \"Linea\", \"Nivel1\", sum(TOTAL_MES) FILTER (WHERE side = 'actual') AS actual, "
+    "sum(TOTAL_MES) FILTER (WHERE side = 'budget') AS budget FROM ("
+    + " UNION ALL ".join([
+        _side_sql("actual", COST_FACT_SQL), _side_sql("actual", SALES_FACT_SQL),
+        _side_sql("budget", COST_FACT_SQL.replace(KEEP_NOT_BUDGET_SQL, _BUDGET_ONLY_SQL)),
+        _side_sql("budget", SALES_FACT_SQL.replace(KEEP_NOT_BUDGET_SQL, _BUDGET_ONLY_SQL))])
+    + ") GROUP BY ALL)")
+
+
+def cost_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost accounts of each business unit, ranked by their rise against the year before."""
+    return trends.growth_drivers(cost_fact(spark, tables_dir))
+
+
+COST_GROWTH_DRIVERS_SQL = (
+    f"WITH t AS (SELECT \"Ano\", \"Negocio\", \"Nivel2\", \"Nivel3\", sum(TOTAL_MES) AS total FROM ({COST_FACT_SQL}) "
+    "GROUP BY ALL), units AS (SELECT DISTINCT a.\"Ano\", a.\"Negocio\" FROM t a JOIN t b ON b.\"Ano\" = a.\"Ano\" - 1 "
+    "AND a.\"Negocio\" IS NOT DISTINCT FROM b.\"Negocio\"), accounts AS (SELECT DISTINCT u.*, t.\"Nivel2\", t.\"Nivel3\" "
+    "FROM units u JOIN t ON t.\"Ano\" IN (u.\"Ano\", u.\"Ano\" - 1) AND t.\"Negocio\" IS NOT DISTINCT FROM u.\"Negocio\"), "
+    "c AS (SELECT a.*, coalesce(n.total, 0) AS cost, coalesce(p.total, 0) AS previous_cost FROM accounts a "
+    + " ".join(f"LEFT JOIN t {x} ON {x}.\"Ano\" = a.\"Ano\" - {back} AND " + " AND ".join(
+        f"{x}.\"{k}\" IS NOT DISTINCT FROM a.\"{k}\"" for k in ("Negocio", "Nivel2", "Nivel3")) for x, back in (("n", 0), ("p", 1)))
+    + ") SELECT *, cost - previous_cost AS change, rank() OVER (PARTITION BY \"Ano\", \"Negocio\" "
+    "ORDER BY round(cost - previous_cost, 4) DESC) AS growth_rank FROM c")

@@ -234,3 +234,10 @@ def test_jobs_keep_their_outputs(spark, sf0001):
     assert first == second and all(".zstd." in f for f in first)
     merged = [E.export_restatement_upsert(spark, sf0001).inputFiles() for _ in range(2)]
     assert merged[0] == merged[1]
+
+
+def test_year_summary_counts_the_staged_rows(spark, sf0001):
+    rows = E.ledger_stage(spark, sf0001).collect()
+    got = {r["Ano"]: tuple(r)[1:] for r in E.staged_ledger_year_summary(spark, sf0001).collect()}
+    assert got == {year: (len(own), len({r["Cia"] for r in own} - {None}), len({tuple(r[f"Nivel{n}"] for n in range(1, 10)) for r in own}))
+                   for year in {r["Ano"] for r in rows} for own in [[r for r in rows if r["Ano"] == year]]}

@@ -37,6 +37,9 @@ CASES = [
     (R.fold_change_audit, R.FOLD_CHANGE_AUDIT_SQL),
     (R.serving_duplicate_audit, R.SERVING_DUPLICATE_AUDIT_SQL),
     (R.period_dates, R.PERIOD_DATES_SQL),
+    (R.cost_share_change_by_line, R.COST_SHARE_CHANGE_BY_LINE_SQL),
+    (R.budget_variance_by_line, R.BUDGET_VARIANCE_BY_LINE_SQL),
+    (R.cost_growth_drivers, R.COST_GROWTH_DRIVERS_SQL),
 ]
 
 
