@@ -15,6 +15,8 @@ from ledgerspark.session import checkpoint_dir
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of text that a task works on at once: its arrays take many times that, and executors run several tasks.
+SLICE_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

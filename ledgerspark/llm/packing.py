@@ -19,14 +19,11 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerspark.llm.common import slices
+from ledgerspark.llm.common import SLICE_BYTES, slices
 
 #: Pre-tokenisation pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of text that a task encodes at once.
-SLICE_BYTES = 16 << 20
-
 
 @functools.cache
 def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerspark.llm.common import slices, stored
+from ledgerspark.llm.common import SLICE_BYTES, slices, stored
 from ledgerspark.llm.components import components
 
 BITS = 64
@@ -44,7 +44,7 @@ def fingerprint(text: str | None, words_each: int) -> int:
 def fingerprints(docs: DataFrame, words_each: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, fingerprint`` (a signed long) of every row; a null text has no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", SLICE_BYTES):
             found = np.array([fingerprint(t, words_each) for t in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64))], names=["id", "f"])
 
