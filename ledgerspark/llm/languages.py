@@ -10,6 +10,7 @@ language raises the likelihood by more than its penalty.
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from ledgerspark.llm.common import sample_per_label, slices
 #: Trigrams are hashed to so many features.
 FEATURES = 1 << 16
 UNKNOWN = "und"
+_SPACE = re.compile(r"\s")
 
 
 @functools.cache
@@ -46,6 +48,16 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mixed >> np.uint32(16), starts, np.searchsorted(ends, at[starts] - 1, side="right")
 
 
+def pieces(text: str, most: int = 1 << 19) -> Iterator[str]:
+    """``text`` cut before white space into pieces of ``most`` characters or little more, which hold the same words."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + most)
+        end = space.start() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
 @dataclass
 class Model:
     """Log-likelihood of each feature (rows) in each language (columns)."""
@@ -63,7 +75,8 @@ def train(labelled: DataFrame, rows_per_language: int = 1000, id_col: str = "doc
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, own in batch.groupby("lang"):
-                counts = np.bincount(trigrams(list(own["text"]))[0], minlength=FEATURES)
+                counts = sum(np.bincount(trigrams([piece])[0], minlength=FEATURES)
+                             for text in own["text"] for piece in pieces(text or " "))
                 used = np.flatnonzero(counts)
                 yield pd.DataFrame({"lang": lang, "feature": used, "n": counts[used]})
 
@@ -75,6 +88,12 @@ def train(labelled: DataFrame, rows_per_language: int = 1000, id_col: str = "doc
     return Model(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
+def word_scores(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood of every word in each language, and the text that it is in."""
+    features, starts, text = trigrams(texts)
+    return np.add.reduceat(table[features], starts, axis=0) if len(starts) else table[:0], text
+
+
 def infer(words: np.ndarray) -> np.ndarray:
     """The share of each language (columns) in a text, from the log-likelihoods of its words (rows)."""
     n, languages = words.shape
@@ -125,10 +144,11 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value.languages, shared.value.log_likelihood
         for batch in slices(batches, text_col, max(1 << 16, (8 << 20) // len(names))):
-            features, starts, text = trigrams([t or "" for t in batch.column(text_col).to_pylist()])
+            texts = [t or "" for t in batch.column(text_col).to_pylist()]
+            scored = [word_scores([piece], table) for piece in pieces(texts[0])] if len(texts) == 1 else [word_scores(texts, table)]
             found = np.zeros((batch.num_rows, len(names)))
-            if len(starts):
-                words = np.add.reduceat(table[features], starts, axis=0)
+            if any(len(text) for _, text in scored):
+                words, text = (np.concatenate(part) for part in zip(*scored))
                 cuts = np.flatnonzero(np.diff(text, prepend=-1))
                 for first, last in zip(cuts, [*cuts[1:], len(text)]):
                     found[text[first]] = infer(words[first:last])
