@@ -37,7 +37,7 @@ def toxicity_examples(spark: SparkSession, tables_dir: str) -> toxicity.Examples
     """Labelled documents to compare with, from four fifths of the labels; the rest is held out."""
     labels = read_table(spark, tables_dir, "labels").where(fold(5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.train(labels, texts=docs)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

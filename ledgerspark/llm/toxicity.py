@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from ledgerspark.llm.common import sample_per_label, slices
+from ledgerspark.llm.common import SLICE_BYTES, sample_per_label, slices
 
 #: Word beginnings of these lengths are terms besides whole words.
 PREFIXES = (4, 5, 6)
@@ -53,15 +53,25 @@ def count_terms(texts: pa.Array, known: dict[str, int] | None) -> list[Counter]:
     return out
 
 
-def distinct_texts(examples: list[Counter]) -> list[int]:
+def number_terms(texts: pa.ChunkedArray) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray]]]:
+    """All terms of ``texts`` in order of appearance, and each text's terms by number with their counts."""
+    number, found = {}, []
+    for text in texts:
+        own = count_terms(pa.array([text.as_py()], pa.string()), None)[0]
+        found.append((np.array([number.setdefault(t, len(number)) for t in own], np.int32),
+                      np.fromiter(own.values(), np.int32, len(own))))
+    return list(number), found
+
+
+def distinct_texts(names: list[str], examples: list[np.ndarray]) -> list[int]:
     """The examples but for near copies of earlier ones, which would count their chance words again.
 
     Two examples are near copies if they agree in three of four minimal term hashes.
     """
+    hashes = np.fromiter((zlib.crc32(t.encode()) for t in names), np.uint32, len(names))
     seen, kept = set(), []
     for e, own in enumerate(examples):
-        hashes = np.fromiter((zlib.crc32(t.encode()) for t in own), np.uint32, len(own))
-        least = [int((hashes ^ np.uint32(seed)).min(initial=2**32 - 1)) for seed in (0, 0x55555555, 0xB5297A4D, 0xE8A1D2C3)]
+        least = [int((hashes[own] ^ np.uint32(seed)).min(initial=2**32 - 1)) for seed in (0, 0x55555555, 0xB5297A4D, 0xE8A1D2C3)]
         keys = {(k, *least[:k], *least[k + 1:]) for k in range(4)}
         if not keys & seen:
             kept.append(e)
@@ -69,26 +79,24 @@ def distinct_texts(examples: list[Counter]) -> list[int]:
     return kept
 
 
-def select_terms(examples: list[Counter], labels: np.ndarray, least_texts: int = 3) -> list[str]:
-    """Terms that toxic examples have more often, by a likelihood-ratio test on the number of texts.
+def select_terms(names: list[str], examples: list[np.ndarray], labels: np.ndarray, least_texts: int = 3) -> list[int]:
+    """Numbers of terms that toxic examples have more often, by a likelihood-ratio test on the number of texts.
 
     The test is as strict as the number of terms asks for, so that hardly one is kept by chance.
     """
-    toxic, clean = Counter(), Counter()
-    for own, label in zip(examples, labels):
-        (toxic if label else clean).update(own.keys())
+    texts_with = lambda label: np.bincount(
+        np.concatenate([np.zeros(0, np.int32), *(own for own, x in zip(examples, labels) if x == label)]), minlength=len(names))
+    toxic, clean = texts_with(1), texts_with(0)
     n1, n0 = max(1, int(labels.sum())), max(1, int((labels == 0).sum()))
-    kept, least_gain = [], 2 * math.log(len(toxic.keys() | clean.keys()) + 1) + 4
-    for term, a in toxic.items():
-        b = clean[term]
-        if a < least_texts or a / n1 <= 3 * b / n0:
-            continue
+    kept, least_gain = [], 2 * math.log(np.count_nonzero(toxic + clean) + 1) + 4
+    for term in np.flatnonzero((toxic >= least_texts) & (toxic / n1 > 3 * clean / n0)).tolist():
+        a, b = int(toxic[term]), int(clean[term])
         joint = (a + b) / (n1 + n0)
         gain = 2 * sum(x * math.log(x / (n * joint)) for x, n in ((a, n1), (b, n0)) if x)
         gain += 2 * sum((n - x) * math.log((n - x) / (n * (1 - joint))) for x, n in ((a, n1), (b, n0)) if n > x)
         if gain >= least_gain:
             kept.append(term)
-    return sorted(kept)
+    return sorted(kept, key=names.__getitem__)
 
 
 @dataclass
@@ -155,22 +163,28 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
 
 
 def train(labelled: DataFrame, rows_per_label: int = 3000, neighbours: int = 15, id_col: str = "doc_id",
-          text_col: str = "text", label_col: str = "toxic") -> Examples:
+          text_col: str = "text", label_col: str = "toxic", texts: DataFrame | None = None) -> Examples:
     """Index at most ``rows_per_label`` examples of label 0 and of label 1, from rows of id, text and label.
 
     Votes are calibrated to the share of toxic rows among all labelled ones.
+    With ``texts`` (id and text), ``labelled`` needs no text: examples are
+    chosen first, so that no other text is moved.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                           F.col(label_col).cast("int").alias("label")).where("label in (0, 1) and id is not null")
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"),
+                           *([] if texts is not None else [F.col(text_col).alias("text")])).where("label in (0, 1) and id is not null")
     total = dict(rows.groupBy("label").count().collect())
-    table = sample_per_label(rows, "label", "id", rows_per_label).toArrow().combine_chunks().sort_by("id")
+    sample = sample_per_label(rows, "label", "id", rows_per_label)
+    if texts is not None:  # at most 2 * rows_per_label rows are broadcast
+        sample = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    table = sample.toArrow().combine_chunks().sort_by("id")
     labels = table.column("label").to_numpy().astype(float)
-    texts = [pa.array([t], pa.string()) for t in table.column("text").to_pylist()]
-    counted = [count_terms(t, None)[0] for t in texts]
-    apart = distinct_texts(counted)
-    names = select_terms([counted[e] for e in apart], labels[apart])
-    number = {t: k for k, t in enumerate(names)}
-    examples = [Counter({number[t]: n for t, n in own.items() if t in number}) for own in counted]
+    every, counted = number_terms(table.column("text"))
+    apart = distinct_texts(every, [own for own, _ in counted])
+    chosen = select_terms(every, [counted[e][0] for e in apart], labels[apart])
+    names = [every[t] for t in chosen]
+    number, place = {t: k for k, t in enumerate(names)}, np.full(len(every), -1)
+    place[chosen] = np.arange(len(chosen))
+    examples = [Counter({k: n for k, n in zip(place[own].tolist(), counts.tolist()) if k >= 0}) for own, counts in counted]
     used = Counter(t for own in examples for t in own)
     idf = np.array([math.log(1 + len(examples) / used[k]) for k in range(len(names))])
 
@@ -212,7 +226,7 @@ def score(docs: DataFrame, examples: Examples, neighbours: int = 15, text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        for batch in slices(batches, text_col, 16 << 20):
+        for batch in slices(batches, text_col, SLICE_BYTES):
             scores, evidence = [], []
             for counts in count_terms(batch.column(text_col), index.terms):
                 vote, best, cosines = index.vote(counts, neighbours)

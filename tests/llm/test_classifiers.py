@@ -32,6 +32,14 @@ def test_languages_and_mixtures(spark, model):
     assert got["score"].between(0, 1).all() and (got["score"][4:7] == 0).all() and (got["score"][:3] == 1).all()
 
 
+def test_long_texts_keep_their_words_in_pieces():
+    text = prose(np.random.default_rng(5), "aa", 500) + "\n" + prose(np.random.default_rng(6), "cc", 500) + "  "
+    cut = list(languages.pieces(text, 100))
+    assert len(cut) > 20 and "".join(cut) == text
+    whole = languages.trigrams([text])[0]
+    assert np.concatenate([languages.trigrams([piece])[0] for piece in cut]).tolist() == whole.tolist()
+
+
 def test_languages_without_labels(spark):
     none = languages.train(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert languages.identify(spark.createDataFrame([(1, "a")], "doc_id long, text string"), none).first()["lang_pred"] == "und"
@@ -54,6 +62,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(got["evidence"][0]) == 15 and len(got["evidence"][100]) == 0
 
 
+def test_texts_beside_the_labels_give_the_same_examples(spark):
+    rows = spark.createDataFrame(examples(np.random.default_rng(7), 200), "doc_id long, text string, toxic int")
+    one = toxicity.train(rows, rows_per_label=30)
+    two = toxicity.train(rows.drop("text"), rows_per_label=30, texts=rows.drop("toxic"))
+    assert one.ids.tolist() == two.ids.tolist() and one.terms == two.terms and one.shift == two.shift
+
+
 def test_nearest_examples_are_exact(spark):
     lot = np.random.default_rng(4)
     index = toxicity.train(spark.createDataFrame(examples(lot, 300), "doc_id long, text string, toxic int"))
