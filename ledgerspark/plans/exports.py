@@ -23,6 +23,11 @@ def export_decode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.decode_exports(read_exports(spark, tables_dir))
 
 
+def export_encoding_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export file in the Latin-1 encoding that staging expects."""
+    return X.repair_encoding(read_exports(spark, tables_dir))
+
+
 def write_utf8_copies(decoded: DataFrame, out_dir: str) -> None:
     """Write each decoded file as UTF-8 text under ``out_dir/file=<name>/``.
 

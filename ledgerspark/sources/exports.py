@@ -160,3 +160,20 @@ def header_check(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> D
         F.filter("raw", lambda x: x.contains(" ")).alias("spaced_names"),
         F.filter(expected, lambda c: ~F.array_contains(F.col("norm"), c)).alias("missing"),
         F.filter("norm", lambda c: ~F.array_contains(expected, c)).alias("extra"))
+
+
+def repair_encoding(exports: DataFrame) -> DataFrame:
+    """``path, encoding, content, replaced``: every file in Latin-1, so that UTF-8 ones don't stage garbled text.
+
+    A UTF-8 file loses its byte-order mark, and each character that Latin-1 lacks
+    becomes ``?``, counted in ``replaced``. Other files keep their bytes.
+    """
+    raw = F.col("content").cast("string")
+    encoding = (F.when(~F.decode("content", "ISO-8859-1").rlike(r"[\x{80}-\x{FF}]"), "ascii")
+                .when(F.is_valid_utf8(raw), "utf-8").otherwise("latin-1"))
+    text = F.when(F.col("encoding") == "utf-8", F.regexp_replace(F.col("raw"), r"\A\x{FEFF}", ""))
+    lost = r"[^\x{00}-\x{FF}]"
+    return (exports.select("path", "content", encoding.alias("encoding"), raw.alias("raw")).withColumn("text", text)
+            .select("path", "encoding",
+                    F.coalesce(F.encode(F.regexp_replace("text", lost, "?"), "ISO-8859-1"), "content").alias("content"),
+                    F.coalesce(F.regexp_count("text", F.lit(lost)), F.lit(0)).cast("bigint").alias("replaced")))

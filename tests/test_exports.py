@@ -241,3 +241,22 @@ def test_year_summary_counts_the_staged_rows(spark, sf0001):
     got = {r["Ano"]: tuple(r)[1:] for r in E.staged_ledger_year_summary(spark, sf0001).collect()}
     assert got == {year: (len(own), len({r["Cia"] for r in own} - {None}), len({tuple(r[f"Nivel{n}"] for n in range(1, 10)) for r in own}))
                    for year in {r["Ano"] for r in rows} for own in [[r for r in rows if r["Ano"] == year]]}
+
+
+def test_encoding_repair(spark, odd):
+    def expected(content):
+        if content.isascii():
+            return "ascii", content, 0
+        try:
+            text = content.decode("utf-8").removeprefix("\ufeff")
+        except UnicodeDecodeError:
+            return "latin-1", content, 0
+        return "utf-8", text.encode("latin-1", "replace"), sum(ord(c) > 255 for c in text)
+
+    # Contents made up for this test.
+    made = [b"", b"a|b\r\n", "Perú\r\n".encode(), "Perú".encode("latin-1"), "\ufeffa\ufeff€😀ñ?".encode(), b"\xed\xa0\x80", b"\xc0\xaf", b"\x80"]
+    files = spark.createDataFrame([(str(k), bytearray(c)) for k, c in enumerate(made)], "path string, content binary")
+    for given, got in ((files, X.repair_encoding(files)),
+                       (E.read_exports(spark, odd), E.export_encoding_repair(spark, odd))):
+        want = sorted((r["path"], *expected(bytes(r["content"]))) for r in given.collect())
+        assert sorted((r["path"], r["encoding"], bytes(r["content"]), r["replaced"]) for r in got.collect()) == want
