@@ -1,21 +1,21 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are words and word beginnings that the toxic examples use more often
-than the clean ones. Examples are indexed by term in blocks, with the largest
-weight of a term in each block, so a search passes over every block whose
-bound is below the neighbours it already has, and still finds the exact
-nearest ones. Neighbours vote with their similarity, and the votes are
-calibrated on the examples themselves, each left out of its own vote.
+Terms are words and word beginnings. All terms of the examples are indexed, so
+the neighbours found are the exact nearest ones; terms that toxic examples use
+more often than clean ones weigh more. Neighbours vote with their similarity,
+and the votes are calibrated on the examples themselves, each left out of its
+own vote.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,40 +27,64 @@ from ledgerspark.llm.common import SLICE_BYTES, sample_per_label, slices
 
 #: Word beginnings of these lengths are terms besides whole words.
 PREFIXES = (4, 5, 6)
-BLOCK_EXAMPLES = 64
+#: Share of the examples from which a term is common: its weights are held for every example.
+COMMON = 0.07
+TOGETHER = 64  # texts compared at once
+#: Extra weight of a term that toxic examples have more often, by as much as chance reaches.
+EMPHASIS = 3.0
+SHARPNESS = 3  # power of the cosine with which a neighbour votes
+LEAN = 0.001  # vote of the share among all
 _RUNS = re.compile(r"\w+")
 
 
-def terms(word: str) -> set[str]:
-    """The terms of a lower-case word: itself, and its beginnings marked with ``*``."""
-    return {t for run in _RUNS.findall(word) for t in (run, *(run[:n] + "*" for n in PREFIXES if len(run) >= n))}
+def terms(word: str) -> list[str]:
+    """The terms of a lower-case word: itself, and its beginnings marked with ``*``; each once."""
+    runs = [word] if word.isalnum() else _RUNS.findall(word)
+    found = []
+    for run in runs:
+        found.append(run)
+        for n in PREFIXES:
+            if len(run) < n:
+                break
+            found.append(run[:n] + "*")
+    return found if len(runs) < 2 else sorted(set(found))
+
+
+@dataclass
+class Counts:
+    """Terms of several texts by number: text ``k`` has ``at[starts[k]:starts[k + 1]]``, in ascending order."""
+
+    starts: np.ndarray
+    at: np.ndarray
+    times: np.ndarray
+
+    def of(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.starts[text], self.starts[text + 1])
+        return self.at[own], self.times[own]
 
 
-def count_terms(texts: pa.Array, known: dict[str, int] | None) -> list[Counter]:
-    """How often each text has each term; only those in ``known``, by number, if it is given."""
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each start on, as many as its size, one span after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def count_terms(texts: pa.Array, number: dict[str, int], learn: bool = False) -> Counts:
+    """How often each text has each term of ``number``; to ``learn``, new terms get the next numbers."""
     lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
-    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     words = lists.flatten().dictionary_encode()
     found = [terms(w) for w in words.dictionary.to_pylist()]
-    if known is not None:
-        found = [[known[t] for t in own if t in known] for own in found]
+    if learn:
+        for own in found:
+            for term in own:
+                number.setdefault(term, len(number))
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    # Terms without a number stay as -1 until the words are put together.
+    flat = np.fromiter(map(number.get, itertools.chain.from_iterable(found), itertools.repeat(-1)), np.int64, sizes.sum())
     codes = words.indices.to_numpy()
-    useful = np.array([bool(own) for own in found], bool)
-    at = np.flatnonzero(useful[codes]) if len(codes) else codes
-    out = [Counter() for _ in range(len(texts))]
-    for text, code in zip((np.searchsorted(offsets, at, side="right") - 1).tolist(), codes[at].tolist()):
-        out[text].update(found[code])
-    return out
-
-
-def number_terms(texts: pa.ChunkedArray) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray]]]:
-    """All terms of ``texts`` in order of appearance, and each text's terms by number with their counts."""
-    number, found = {}, []
-    for text in texts:
-        own = count_terms(pa.array([text.as_py()], pa.string()), None)[0]
-        found.append((np.array([number.setdefault(t, len(number)) for t in own], np.int32),
-                      np.fromiter(own.values(), np.int32, len(own))))
-    return list(number), found
+    text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+    at = flat[_spans((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
+    pairs, times = np.unique((np.repeat(text << 32, sizes[codes]) | at)[at >= 0], return_counts=True)
+    return Counts(np.searchsorted(pairs, np.arange(len(texts) + 1) << 32), pairs & 0xFFFFFFFF, times)
 
 
 def distinct_texts(names: list[str], examples: list[np.ndarray]) -> list[int]:
@@ -79,71 +103,84 @@ def distinct_texts(names: list[str], examples: list[np.ndarray]) -> list[int]:
     return kept
 
 
-def select_terms(names: list[str], examples: list[np.ndarray], labels: np.ndarray, least_texts: int = 3) -> list[int]:
-    """Numbers of terms that toxic examples have more often, by a likelihood-ratio test on the number of texts.
+def emphasis(size: int, examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How much more than its rarity each of ``size`` terms weighs: 1, and more if toxic examples have it more often.
 
-    The test is as strict as the number of terms asks for, so that hardly one is kept by chance.
+    What is added is the likelihood ratio of the numbers of texts, in units of
+    what chance reaches among so many terms.
     """
-    texts_with = lambda label: np.bincount(
-        np.concatenate([np.zeros(0, np.int32), *(own for own, x in zip(examples, labels) if x == label)]), minlength=len(names))
-    toxic, clean = texts_with(1), texts_with(0)
-    n1, n0 = max(1, int(labels.sum())), max(1, int((labels == 0).sum()))
-    kept, least_gain = [], 2 * math.log(np.count_nonzero(toxic + clean) + 1) + 4
-    for term in np.flatnonzero((toxic >= least_texts) & (toxic / n1 > 3 * clean / n0)).tolist():
-        a, b = int(toxic[term]), int(clean[term])
-        joint = (a + b) / (n1 + n0)
-        gain = 2 * sum(x * math.log(x / (n * joint)) for x, n in ((a, n1), (b, n0)) if x)
-        gain += 2 * sum((n - x) * math.log((n - x) / (n * (1 - joint))) for x, n in ((a, n1), (b, n0)) if n > x)
-        if gain >= least_gain:
-            kept.append(term)
-    return sorted(kept, key=names.__getitem__)
+    with_term = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(own for own, x in zip(examples, labels) if x == label)]),
+                             minlength=size).astype(float) for label in (1, 0)]
+    counts = [max(1, int((labels == label).sum())) for label in (1, 0)]
+    joint, gain = sum(with_term) / sum(counts), np.zeros(size)
+    for x, n in zip(with_term, counts):
+        for part, share in ((x, joint), (n - x, 1 - joint)):
+            gain += 2 * part * np.log(np.where(part > 0, part, 1) / np.where(part > 0, n * share, 1))
+    more = with_term[0] / counts[0] > with_term[1] / counts[1]
+    return 1 + EMPHASIS * np.where(more, gain / (2 * math.log(size + 1) + 4), 0)
 
 
 @dataclass
 class Examples:
-    """Labelled examples in a block-max inverted index, with the calibration of their votes."""
+    """Labelled examples indexed by all of their terms, with the calibration of their votes."""
 
     ids: np.ndarray
     labels: np.ndarray
     terms: dict[str, int]
-    idf: np.ndarray
-    postings: list[list[tuple[np.ndarray, np.ndarray]]] = field(default_factory=list)  # by term and block
-    bounds: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))  # largest weight by term and block
-    empty_vote: float = 0.0  # toxic share of the examples without any term
+    weights: np.ndarray  # of each term
+    starts: np.ndarray  # of each term among the two below
+    where: np.ndarray  # examples with the term
+    values: np.ndarray  # and its weight in them
+    share: float = 0.0  # toxic share of all labelled rows
     slope: float = 1.0
     shift: float = 0.0
 
-    def weigh(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights of a text, of unit length together."""
-        at = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + math.log(counts[t]) for t in at.tolist()]) * self.idf[at]
-        return at, weights / max(1e-12, math.sqrt((weights ** 2).sum()))
-
-    def nearest(self, counts: Counter, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar examples and their cosines, ties to the earlier example; ``but`` is left out."""
-        at, weights = self.weigh(counts)
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        bounds = weights @ self.bounds[at]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < scores[-1] - 1e-9:
-                break
-            own = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(at.tolist(), weights.tolist()):
-                where, values = self.postings[term][block]
-                own[where] += weight * values
-            hit = np.flatnonzero(own)
-            hit = hit[hit + block * BLOCK_EXAMPLES != but]
-            best, scores = np.r_[best, hit + block * BLOCK_EXAMPLES], np.r_[scores, own[hit]]
-            order = np.lexsort([best, -np.round(scores, 9)])[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
-
-    def vote(self, counts: Counter, k: int, but: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        if not counts:
-            return self.empty_vote, np.zeros(0, np.int64), np.zeros(0)
-        best, scores = self.nearest(counts, k, but)
-        # A text with few neighbours leans towards the examples that share nothing with it.
-        return float((scores @ self.labels[best] + 0.05 * self.empty_vote) / (scores.sum() + 0.05)), best, scores
+    @functools.cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row in a full table of the common terms' weights, or -1, and the table."""
+        sizes = np.diff(self.starts)
+        often = np.flatnonzero(sizes > COMMON * len(self.ids))
+        row, table = np.full(len(sizes), -1), np.zeros((len(often), len(self.ids)))
+        row[often] = np.arange(len(often))
+        at = _spans(self.starts[often], sizes[often])
+        table[np.repeat(np.arange(len(often)), sizes[often]), self.where[at]] = self.values[at]
+        return row, table
+
+    def weigh(self, at: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Weights of a text's terms, of unit length together."""
+        weights = (1 + np.log(times)) * self.weights[at]
+        return weights / max(1e-12, math.sqrt((weights ** 2).sum()))
+
+    def nearest(self, texts: Counts, k: int, but: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` most similar examples and their cosines, ties to the earlier example.
+
+        With ``but``, the texts are the examples from that one on, and each is left out of its own.
+        """
+        row, table = self.common
+        sizes = np.diff(self.starts)
+        for first in range(0, len(texts.starts) - 1, TOGETHER):
+            group = range(first, min(first + TOGETHER, len(texts.starts) - 1))
+            often, rest = np.zeros((len(group), len(table))), []
+            for n, text in enumerate(group):
+                at, times = texts.of(text)
+                weights, rows = self.weigh(at, times), row[at]
+                often[n, rows[rows >= 0]] = weights[rows >= 0]
+                rest.append((at[rows < 0], weights[rows < 0]))
+            for n, (cosines, (at, weights)) in enumerate(zip(often @ table, rest)):
+                places = _spans(self.starts[at], sizes[at])
+                cosines += np.bincount(self.where[places], np.repeat(weights, sizes[at]) * self.values[places], len(cosines))
+                if but is not None:
+                    cosines[but + first + n] = 0
+                least = np.partition(cosines, -k)[-k] - 1e-8 if len(cosines) > k else 0
+                best = np.flatnonzero((cosines > 0) & (cosines >= least))
+                best = best[np.lexsort([best, -np.round(cosines[best], 9)])[:k]]
+                yield best, cosines[best]
+
+    def vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
+        """Toxic share of the neighbours; the nearer count far more, so that a copy of an example outvotes the others."""
+        votes = cosines ** SHARPNESS
+        # A text with only distant neighbours leans towards the share among all.
+        return float((votes @ self.labels[best] + LEAN * self.share) / (votes.sum() + LEAN))
 
     def score(self, vote: float) -> float:
         odds = math.log((vote + 0.01) / (1.01 - vote))
@@ -176,39 +213,33 @@ def train(labelled: DataFrame, rows_per_label: int = 3000, neighbours: int = 15,
     sample = sample_per_label(rows, "label", "id", rows_per_label)
     if texts is not None:  # at most 2 * rows_per_label rows are broadcast
         sample = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-    table = sample.toArrow().combine_chunks().sort_by("id")
-    labels = table.column("label").to_numpy().astype(float)
-    every, counted = number_terms(table.column("text"))
-    apart = distinct_texts(every, [own for own, _ in counted])
-    chosen = select_terms(every, [counted[e][0] for e in apart], labels[apart])
-    names = [every[t] for t in chosen]
-    number, place = {t: k for k, t in enumerate(names)}, np.full(len(every), -1)
-    place[chosen] = np.arange(len(chosen))
-    examples = [Counter({k: n for k, n in zip(place[own].tolist(), counts.tolist()) if k >= 0}) for own, counts in counted]
-    used = Counter(t for own in examples for t in own)
-    idf = np.array([math.log(1 + len(examples) / used[k]) for k in range(len(names))])
-
-    # Examples whose rarest terms are the same come together, so that few blocks hold a term.
-    order = sorted(range(len(examples)), key=lambda e: (sorted(examples[e], key=lambda t: (used[t], t)), e))
-    index = Examples(np.array(table.column("id").to_pylist())[order], labels[order], number, idf)
-    examples = [examples[e] for e in order]
-    blocks = -(-len(examples) // BLOCK_EXAMPLES)
-    held = [[([], []) for _ in range(blocks)] for _ in names]
-    for e, own in enumerate(examples):
-        if own:
-            for term, weight in zip(*index.weigh(own)):
-                where, values = held[term][e // BLOCK_EXAMPLES]
-                where.append(e % BLOCK_EXAMPLES)
-                values.append(weight)
-    index.postings = [[(np.array(w, np.int64), np.array(v)) for w, v in own] for own in held]
-    index.bounds = np.array([[max(v, default=0.0) for _, v in own] for own in held]).reshape(len(names), blocks)
-    share = {x: total.get(x, 0) / max(1, (labels == x).sum()) for x in (0, 1)}
-    weights = np.where(index.labels == 1, share[1], share[0])
-    bare = np.array([not own for own in examples], bool)
-    index.empty_vote = float((index.labels * weights)[bare].sum() / max(1e-9, weights[bare].sum()))
+    return index_examples(sample.toArrow().combine_chunks().sort_by("id"), total, neighbours)
+
+
+def index_examples(table: pa.Table, total: dict[int, int], neighbours: int) -> Examples:
+    """Index rows of id, text and label; ``total`` counts the labelled rows that they stand for."""
+    labels, number = table.column("label").to_numpy().astype(float), {}
+    parts = [count_terms(part.column("text"), number, learn=True)
+             for part in slices(table.to_batches(), "text", SLICE_BYTES)]
+    sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(p.starts) for p in parts)])
+    at, times = (np.concatenate([np.zeros(0, np.int64), *(getattr(p, c) for p in parts)]) for c in ("at", "times"))
+    counts = Counts(np.r_[0, np.cumsum(sizes)], at, times)
+    examples = [counts.of(e)[0] for e in range(len(labels))]
+    apart = distinct_texts(list(number), examples)
+    used = np.bincount(at, minlength=len(number))
+    weights = np.log(1 + len(labels) / np.maximum(1, used)) * emphasis(len(number), [examples[e] for e in apart], labels[apart])
+
+    index = Examples(np.array(table.column("id").to_pylist()), labels, number, weights, np.r_[0, np.cumsum(used)],
+                     np.zeros(0, np.int32), np.zeros(0))
+    by_term = np.argsort(at, kind="stable")
+    index.where = np.repeat(np.arange(len(labels), dtype=np.int32), sizes)[by_term]
+    index.values = np.concatenate([np.zeros(0), *(index.weigh(*counts.of(e)) for e in range(len(labels)))])[by_term]
+    index.share = total.get(1, 0) / max(1, sum(total.values()))
     if len(set(labels)) == 2:
-        votes = np.array([index.vote(own, neighbours, e)[0] for e, own in enumerate(examples)])
-        index.slope, index.shift = _calibrate(votes, index.labels, weights / weights.mean())
+        each = np.array([total[x] / (labels == x).sum() for x in (0, 1)])[labels.astype(int)]
+        votes = np.array([index.vote(*found) for found in index.nearest(counts, neighbours, but=0)])
+        index.slope, index.shift = _calibrate(votes, labels, each / each.mean())
+        del index.common  # each task makes its own, so that it isn't sent
     return index
 
 
@@ -219,7 +250,7 @@ def score(docs: DataFrame, examples: Examples, neighbours: int = 15, text_col: s
     """``docs`` with ``score`` (0 to 1) and ``evidence``, the nearest examples and their cosines, added.
 
     Null and empty texts, and texts without any indexed term, get the score of
-    examples without one. Columns of these names are replaced.
+    the toxic share among all labelled rows. Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)  # its size follows rows_per_label, not the input
     own = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("score", "evidence")))
@@ -228,9 +259,8 @@ def score(docs: DataFrame, examples: Examples, neighbours: int = 15, text_col: s
         index = shared.value
         for batch in slices(batches, text_col, SLICE_BYTES):
             scores, evidence = [], []
-            for counts in count_terms(batch.column(text_col), index.terms):
-                vote, best, cosines = index.vote(counts, neighbours)
-                scores.append(index.score(vote))
+            for best, cosines in index.nearest(count_terms(batch.column(text_col), index.terms), neighbours):
+                scores.append(index.score(index.vote(best, cosines)))
                 evidence.append([{"example": int(e), "cosine": float(c)} for e, c in zip(index.ids[best], cosines)])
             kind = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(evidence, kind)],

@@ -74,18 +74,27 @@ def test_nearest_examples_are_exact(spark):
     index = toxicity.train(spark.createDataFrame(examples(lot, 300), "doc_id long, text string, toxic int"))
     assert index.terms
     vectors = np.zeros((len(index.ids), len(index.terms)))
-    for term, blocks in enumerate(index.postings):
-        for b, (where, values) in enumerate(blocks):
-            vectors[where + b * toxicity.BLOCK_EXAMPLES, term] = values
+    for term, (first, last) in enumerate(zip(index.starts[:-1], index.starts[1:])):
+        vectors[index.where[first:last], term] = index.values[first:last]
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1)
     for _ in range(50):
-        counts = {int(t): int(lot.integers(1, 4)) for t in lot.choice(len(index.terms), min(3, len(index.terms)), replace=False)}
-        at, weights = index.weigh(counts)
-        cosines = vectors[:, at] @ weights
+        at = np.sort(lot.choice(len(index.terms), 3, replace=False))
+        times = lot.integers(1, 4, len(at))
+        cosines = vectors[:, at] @ index.weigh(at, times)
         order = [e for e in np.lexsort([np.arange(len(cosines)), -np.round(cosines, 9)]) if cosines[e] > 0][:7]
-        found, scores = index.nearest(counts, 7)
+        found, scores = next(index.nearest(toxicity.Counts(np.array([0, len(at)]), at, times), 7))
         assert found.tolist() == order and scores == pytest.approx(cosines[order])
 
 
+def test_a_copy_of_a_toxic_example_is_toxic_without_common_insults(spark):
+    lot = np.random.default_rng(8)
+    rows = [*examples(lot, 300), (1000, prose(lot, "cc"), 1)]  # made up: the only toxic text in its language
+    index = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    got = toxicity.score(spark.createDataFrame([(1, rows[-1][1])], "doc_id long, text string"), index).first()
+    assert got["score"] >= 0.5 and got["evidence"][0]["example"] == 1000
+    assert got["evidence"][0]["cosine"] == pytest.approx(1)
+
+
 def test_no_labelled_examples(spark):
     index = toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert 0 <= toxicity.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), index).first()["score"] <= 1
