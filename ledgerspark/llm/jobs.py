@@ -81,7 +81,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def vocabulary() -> bytes:
+def vocabulary() -> packing.Vocabulary:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 

@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
+import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 from ledgerspark.llm.common import SLICE_BYTES, slices
 
@@ -25,6 +29,19 @@ from ledgerspark.llm.common import SLICE_BYTES, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Vocabulary(NamedTuple):
+    """A byte-level vocabulary: its rank file, its tokenizer file, and the tokens added to it."""
+
+    ranks: bytes
+    tokenizer: str
+    added: tuple[str, ...]
+
+
+@functools.cache
+def _tokenizer(tokenizer: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer)
+
+
 @functools.cache
 def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The tokenizer, and the number of bytes of each token id."""
@@ -35,16 +52,20 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
-def encode(texts: pa.Array, ranks: bytes, end: int) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array, vocabulary: Vocabulary, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``end``, and the offset of each text among them.
 
     A token never spans the place before a single space, so a text's ids are
     those of its space-separated parts in turn, and each distinct part is
-    encoded once. A text with doubled or closing spaces is encoded whole.
+    encoded once. A text with doubled or closing spaces is encoded whole, and
+    so is one that holds an added token, which has an id of its own.
     """
-    encoding, sizes = _encoding(ranks)
+    encoding, sizes = _encoding(vocabulary.ranks)
     texts = pc.fill_null(texts, "")
-    whole = pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " ")).to_numpy(zero_copy_only=False)
+    added = np.zeros(len(texts), bool)
+    for token in vocabulary.added:
+        added |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+    whole = added | pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " ")).to_numpy(zero_copy_only=False)
     parts = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
     flat, ends = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()[1:] - parts.offsets[0].as_py()
     distinct = flat.dictionary
@@ -55,9 +76,10 @@ def encode(texts: pa.Array, ranks: bytes, end: int) -> tuple[np.ndarray, np.ndar
     cuts = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum(spans), side="right")
     # The first part of a text has no space before it, so it is encoded by itself.
     firsts = np.r_[0, ends[:-1]]
-    own = [encoding.encode_ordinary(t if alone else distinct[c].as_py())
-           for t, alone, c in zip(pc.if_else(pa.array(whole), texts, None).to_pylist(), whole,
-                                  flat.indices.to_numpy()[firsts])]
+    own = [_tokenizer(vocabulary.tokenizer).encode(t, add_special_tokens=False).ids if special
+           else encoding.encode_ordinary(t if alone else distinct[c].as_py())
+           for t, alone, special, c in zip(pc.if_else(pa.array(whole), texts, None).to_pylist(), whole, added,
+                                           flat.indices.to_numpy()[firsts])]
     counts = np.r_[np.diff(cuts, prepend=0), [len(x) for x in own], 1]
     pool = np.concatenate([ids, *(np.array(x, np.uint32) for x in own), np.array([end], np.uint32)])
 
@@ -76,13 +98,19 @@ def lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
-def read_ranks(path: str) -> bytes:
-    """A vocabulary file of lines ``base64(token) rank``, read on the driver and shipped with the tasks."""
+def read_ranks(path: str) -> Vocabulary:
+    """A vocabulary file of lines ``base64(token) rank`` and the tokenizer's JSON file of the same name beside it.
+
+    Both are read on the driver and shipped with the tasks.
+    """
     with open(path, "rb") as file:
-        return file.read()
+        ranks = file.read()
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as file:
+        tokenizer = file.read()
+    return Vocabulary(ranks, tokenizer, tuple(t["content"] for t in json.loads(tokenizer)["added_tokens"]))
 
 
-def pack(docs: DataFrame, ranks: bytes, longest: int = 2048, end: int = 1,
+def pack(docs: DataFrame, ranks: Vocabulary, longest: int = 2048, end: int = 1,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per sequence: ``id_col, start, length, doc_tokens, ids, sequence_id, offset``.
 
@@ -94,7 +122,7 @@ def pack(docs: DataFrame, ranks: bytes, longest: int = 2048, end: int = 1,
     if longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
     id_type = docs.schema[id_col].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary file: fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary files: fixed size
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from ledgerspark.llm import packing
 
 TEXTS = [None, "", " ", "  ", "x", " x", "x ", "a  b", "a \n b", "a\n\n b c", "\n\nx", "don't we'll  it's", "a  b  c",
-         "日本語 テキスト", "naïve café 12345 67", "<|endoftext|>x", "tab\tand\r\nline ", "word " * 3000 + "end", "lone\n", "a\n b"]
+         "日本語 テキスト", "naïve café 12345 67", "<|endoftext|>x", "a  <|endoftext|> b<|endoftext|>", "tab\tand\r\nline ", "word " * 3000 + "end", "lone\n", "a\n b"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,6 @@ def ranks():
 
 def test_pieces_join_to_the_tokens_of_each_text(spark, ranks):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").selectExpr("*", "1 id", "2 ids", "3 start")
     got = packing.pack(docs, ranks, longest=256).toPandas()
     assert got["sequence_id"].is_unique
