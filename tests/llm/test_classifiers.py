@@ -111,3 +111,19 @@ def test_licence_notices(spark):
     assert got == [(1, "MIT"), (4, "CC-BY-NC"), (4, "CC-BY-NC"), (7, "Apache-2.0")]
     none = docs.limit(0)
     assert licences.scan(none, licences.train(none)).count() == 0
+
+
+def test_licences_inside_sentences_and_of_no_known_family(spark):
+    lot = np.random.default_rng(9)
+    lines = {  # made-up works under real licences
+        "This file is part of Foo and is released under the MIT License.": "MIT",
+        "Copyright 2020 The Foo Authors, licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "The tool Foo is released under the MIT License and comes with a manual.": "MIT",
+        "All rights reserved.": "unknown", "Copyright 2021 Foo Ltd. All rights reserved.": "unknown",
+        "Foo is released under the ISC License.": "unknown", "Licensed under the Foo Community License.": "unknown",
+        "All of them reserved the rights to a table under the tree.": None}
+    rows = [(k, f"{prose(lot, 'aa', 30)}.\n{line}") for k, line in enumerate(lines)] + [
+        (k, f"{prose(lot, 'bb', 30)} under the {prose(lot, 'bb', 5)}") for k in range(100, 160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.scan(docs, licences.train(docs)).collect()}
+    assert got == {k: licence for k, licence in enumerate(lines.values()) if licence}
