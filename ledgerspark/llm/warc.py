@@ -75,6 +75,22 @@ def parse(data: bytes) -> dict:
             "payload": None if revisit else payload}
 
 
+def _inflate(file, held: bytes) -> tuple[bytes, bytes] | None:
+    """The record whose gzip member ``held`` begins with, and the bytes read after it; None if there is no whole one."""
+    member, out, piece = zlib.decompressobj(31), bytearray(), held
+    try:
+        while not member.eof:
+            if not piece:
+                return None  # the file ends within the member
+            out += member.decompress(piece)
+            if not b"WARC/".startswith(out[:5]):
+                return None
+            piece = b"" if member.eof else file.read(READ_BYTES)
+    except zlib.error:
+        return None
+    return (bytes(out), member.unused_data) if len(out) > 5 else None
+
+
 def members(file, start: int, end: int) -> Iterator[bytes]:
     """Decompressed WARC records whose gzip member starts at a byte in ``[start, end)`` of ``file``.
 
@@ -96,27 +112,14 @@ def members(file, start: int, end: int) -> Iterator[bytes]:
         at, held = at + found, held[found:]
         if at >= end:
             return
-        member, out, fed = zlib.decompressobj(31), [], 0
-        try:
-            piece = held
-            while True:
-                out.append(member.decompress(piece))
-                fed += len(piece)
-                if sum(map(len, out[:8])) >= 5 and not b"".join(out[:8]).startswith(b"WARC/"):
-                    raise zlib.error("not a WARC record")
-                if member.eof:
-                    break
-                piece = file.read(READ_BYTES)
-                if not piece:
-                    raise zlib.error("cut short")
-                held += piece
-        except zlib.error:
+        record = _inflate(file, held)
+        if record:
+            yield record[0]
+            held = record[1]
+            at = file.tell() - len(held)
+        else:  # go on after this magic number, over the bytes read before it was tried
             at, held = at + 1, held[1:]
-            continue
-        used = fed - len(member.unused_data)
-        at, held = at + used, held[used:]
-        if out and out[0]:
-            yield b"".join(out)
+            file.seek(at + len(held))
 
 
 def find_copies(pages: DataFrame, id_col: str, payload: str, least_bytes: int) -> DataFrame:
@@ -165,9 +168,10 @@ def write(pages: DataFrame, folder: str, id_col: str = "page_id", uri_col: str =
 
 
 def read(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
-    """The records of archives listed as ``path, bytes``, read in ranges of ``split_bytes``."""
+    """The records of archives listed as ``path, bytes``, read in ranges of ``split_bytes``, each by a task of its own."""
     ranges = archives.where("bytes > 0").select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
+    tasks = max(1, ranges.count())
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_type", pa.string()), ("record_id", pa.string()), ("target_uri", pa.string()),
@@ -186,4 +190,5 @@ def read(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(load, RECORD_SCHEMA)
+    # With a given number of partitions, adaptive execution doesn't put these few small rows into one.
+    return ranges.repartition(tasks).mapInArrow(load, RECORD_SCHEMA)

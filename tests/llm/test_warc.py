@@ -7,6 +7,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import warc
 
@@ -47,6 +48,23 @@ def test_files_are_plain_gzip_and_damage_costs_one_record():
     assert len(sum(halves, [])) == 4
 
 
+@pytest.mark.parametrize("read_bytes", range(300, 420, 7))
+def test_members_at_every_offset_of_a_read(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc, "READ_BYTES", read_bytes)
+    data = b"".join(warc.record(f"urn:page:{k}", "u", b"y%d" % k * (k % 9), None, "1970-01-01T00:00:00Z") for k in range(300))
+    for split in (1000, len(data)):
+        found = [warc.parse(m)["record_id"] for start in range(0, len(data), split)
+                 for m in warc.members(io.BytesIO(data), start, start + split)]
+        assert found == [f"urn:page:{k}" for k in range(300)]
+
+
+def test_ranges_are_read_by_their_own_tasks(spark, scratch):
+    pages = spark.createDataFrame(rows(), "page_id long, url string, html string").repartition(2)
+    records = warc.read(warc.write(pages, os.path.join(scratch, "archives-tasks")), 2000)
+    busy = records.groupBy(F.spark_partition_id()).count().count()
+    assert busy > 4
+
+
 def test_small_payloads_stay_whole(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     kinds = warc.read(warc.write(pages, os.path.join(scratch, "small"), least_bytes=3)).select("record_type")
