@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerspark.llm import fingerprints, languages, licences, mixing, neighbours, packing, simhash, toxicity, warc, wrappers
+from ledgerspark.llm import (
+    fingerprints, languages, licences, mixing, neighbours, packing, sentencepieces, simhash, toxicity, warc, wrappers)
 from ledgerspark.llm.common import stored, word_count
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.tables import read_table
@@ -127,3 +128,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = wrappers.extract(pages, wrappers.infer(pages))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece tokens, with digests of their ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = sentencepieces.tokenize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
