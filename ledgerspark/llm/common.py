@@ -59,6 +59,14 @@ def sample_per_label(rows: DataFrame, label: str, key: str, most: int) -> DataFr
             .withColumn("_rank", ranked).where(F.col("_rank") <= most).drop("_order", "_rank"))
 
 
+def finite_vectors(rows: DataFrame, vector_col: str) -> DataFrame:
+    """The rows whose vector is complete: not null or empty, only finite components, and as many as most vectors have."""
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # NaN is larger than infinity in Spark
+    whole = rows.where((F.size(vector_col) > 0) & F.forall(vector_col, finite))
+    usual = whole.groupBy(F.size(vector_col).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return whole.where(F.size(vector_col) == (usual["n"] if usual else 0))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int) -> Iterator[pa.RecordBatch]:
     """The batches' rows in slices of at most ``most`` bytes of text; a longer text comes alone."""
     for batch in batches:

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerspark.llm import (
-    fingerprints, languages, licences, mixing, neighbours, packing, sentencepieces, simhash, toxicity, warc, wrappers)
-from ledgerspark.llm.common import stored, word_count
+    fingerprints, languages, licences, mixing, neighbours, packing, sentencepieces, simhash, toxicity,
+    vector_codes, warc, whitening, wrappers)
+from ledgerspark.llm.common import finite_vectors, stored, word_count
 from ledgerspark.session import checkpoint_dir
 from ledgerspark.sources.tables import read_table
 
@@ -137,3 +138,27 @@ def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the 16 leading components of the distinct vectors, each scaled to unit variance."""
+    vectors = (finite_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+               .select("vec_id", whitening.steps(F.col("embedding")).alias("vector")))
+    model = whitening.fit(vectors)
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       "whitened", explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, with the squared error of its code and the sum of those errors for its label."""
+    vectors = (finite_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+               .select("vec_id", "label", vector_codes.steps(F.col("embedding")).alias("vector")))
+    codebooks = vector_codes.fit(vectors)
+    coded = stored(vector_codes.compress(vectors, codebooks), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
