@@ -11,6 +11,10 @@ Signed amounts net before the absolute value is taken (``abs(sum(x))``, never
 adds each row's twelve months first, so a row with any null month adds
 nothing. Quarters come from the stored quarter columns.
 
+Sums are exact, so neither the order of rows nor their partitioning changes a
+total: decimal amounts are summed as they are, and double amounts as whole
+numbers of units and of ten-thousandths. Totals have the type of the amounts.
+
 Plan shape: pruned Parquet scan with pushed filters, partial aggregate, one
 exchange on the keys. Unpivoting comes after the aggregate, which keeps it 12
 to 17 times smaller.
@@ -19,10 +23,8 @@ to 17 times smaller.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
 
@@ -32,11 +34,40 @@ def not_budget(layout: LedgerLayout = DEFAULT_LAYOUT) -> Column:
     return F.col(layout.company_name) != layout.budget_company
 
 
-def signed_amounts(layout: LedgerLayout = DEFAULT_LAYOUT) -> dict[str, Column]:
-    """The signed amount that a ledger row adds to each period, by the period's name."""
-    stored = zip([*layout.month_names, *layout.quarter_names], [*layout.month_columns, *layout.quarter_columns])
-    return {name: F.col(column) for name, column in stored} | {
-        layout.annual_name: reduce(add, map(F.col, layout.month_columns))}
+def period_names(layout: LedgerLayout = DEFAULT_LAYOUT) -> tuple[str, ...]:
+    """Names of all periods: the months, the stored quarters and the year."""
+    return (*layout.month_names, *layout.quarter_names, layout.annual_name)
+
+
+def period_amount(name: str, layout: LedgerLayout = DEFAULT_LAYOUT) -> str:
+    """SQL for the signed amount that a ledger row adds to a period."""
+    if name == layout.annual_name:
+        return "(" + " + ".join(f"`{c}`" for c in layout.month_columns) + ")"
+    columns = (*layout.month_columns, *layout.quarter_columns)
+    return f"`{columns[period_names(layout).index(name)]}`"
+
+
+def exact_sum(amount: str, kind: T.DataType) -> Column:
+    """Sum of signed amounts of type ``kind`` as a decimal; null if there are none."""
+    if isinstance(kind, T.DecimalType):
+        return F.expr(f"sum({amount})")
+    return F.expr(f"cast(sum(floor({amount})) as decimal(22,0)) + 0.0001 * "
+                  f"cast(sum(cast(round(({amount} - floor({amount})) * 10000) as bigint)) as decimal(22,0))")
+
+
+def signed_totals(ledger: DataFrame, keys: Iterable[str], periods: Iterable[str],
+                  layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per group of ``keys`` with the signed total of each period as a decimal, null where there is no amount.
+
+    Signed totals of parts of a ledger add up to those of the whole.
+    """
+    kind = ledger.schema[layout.month_columns[0]].dataType
+    return ledger.groupBy(*keys).agg(*(exact_sum(period_amount(name, layout), kind).alias(name) for name in periods))
+
+
+def absolute(name: str, kind: T.DataType) -> Column:
+    """The absolute value of a signed total as ``kind``; 0 for null."""
+    return F.expr(f"cast(coalesce(abs(`{name}`), 0) as {kind.simpleString()}) as `{name}`")
 
 
 def period_totals(ledger: DataFrame, keys: Iterable[str] = (), periods: Iterable[str] | None = None,
@@ -46,15 +77,19 @@ def period_totals(ledger: DataFrame, keys: Iterable[str] = (), periods: Iterable
     Without keys it is one row for the whole ledger, also for an empty one. Null
     keys form their own group.
     """
-    amounts = signed_amounts(layout)
-    return ledger.groupBy(*keys).agg(*(
-        F.abs(F.coalesce(F.sum(amounts[name]), F.lit(0.0))).alias(name) for name in periods or amounts))
+    keys, periods = list(keys), list(periods or period_names(layout))
+    kind = ledger.schema[layout.month_columns[0]].dataType
+    if isinstance(kind, T.DecimalType):
+        kind = T.DecimalType(min(38, kind.precision + 10), kind.scale)
+    totals = signed_totals(ledger, keys, periods, layout)
+    return totals.select(*keys, *(absolute(name, kind) for name in periods))
 
 
 def by_period(totals: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """A row for each group and period of ``totals``: its keys, the period's name and its total."""
-    periods = [c for c in totals.columns if c in signed_amounts(layout)]
-    return totals.unpivot([c for c in totals.columns if c not in periods], periods,
+    names = set(period_names(layout))
+    periods = [c for c in totals.columns if c in names]
+    return totals.unpivot([c for c in totals.columns if c not in names], periods,
                           layout.period_label, layout.period_value)
 
 

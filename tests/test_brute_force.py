@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from ledgerspark.layout import LEDGER_SCHEMA, NATURAL_KEY
@@ -56,5 +58,5 @@ def test_full_run_tables_are_the_numbered_facts(spark, sf001):
         assert sorted(r.id for r in t.select("id").collect()) == list(range(1, n + 1))
         got = t.select(F.sum("total_mes")).first()[0] or 0.0
         want = fact.select(F.sum("TOTAL_MES")).first()[0] or 0.0
-        assert abs(got - want) < 1e-6
+        assert math.isclose(got, want, rel_tol=1e-12)
     assert pyg_full_run(spark, sf001).count() == out.count()

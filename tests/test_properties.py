@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import clean_text
-from ledgerspark.layout import FOLD_FROM, LOST_LETTER
+from ledgerspark.layout import FOLD_FROM, LOST_LETTER, MONTH_COLUMNS, QUARTER_COLUMNS
 from ledgerspark.operators.cleaning import clean_ledger
 from ledgerspark.operators.measures import ratio_percentiles
 from ledgerspark.operators.report import by_period, period_totals
@@ -90,3 +90,15 @@ def test_clean_keeps_rows_and_types(spark, odd):
     raw = raw_ledger(spark, odd)
     clean = clean_ledger(raw)
     assert clean.schema == raw.schema and clean.count() == raw.count()
+
+
+def test_decimal_amounts_stay_decimal_and_totals_repeat_exactly(spark):
+    df = spark.range(5000).selectExpr("id % 3 k", *(
+        f"cast(sin(id * {n}) * 1e9 as double) {c}" for n, c in enumerate((*MONTH_COLUMNS, *QUARTER_COLUMNS), start=1)))
+    runs = [sorted(map(tuple, period_totals(df.repartition(n), ["k"]).collect())) for n in (1, 7, 64)]
+    assert runs[0] == runs[1] == runs[2]  # to the last bit
+    exact = df.select("k", *(F.col(c).cast("decimal(18,2)").alias(c) for c in df.columns[1:]))
+    totals = period_totals(exact, ["k"])
+    assert totals.schema["ENERO"].dataType.simpleString() == totals.schema["TOTAL_ANUAL"].dataType.simpleString() == "decimal(28,2)"
+    want = {k: abs(sum(r["Vr_Ene_SUM"] for r in exact.collect() if r["k"] == k)) for k in range(3)}
+    assert {r["k"]: r["ENERO"] for r in totals.collect()} == want
