@@ -1,19 +1,26 @@
 """Serving tables: the long and wide P&L tables a reporting layer reads.
 
-Tables are Parquet catalog tables in one database, partitioned by year, so a
-year can be replaced on its own and readers prune by year. Every table has a
-dense ``id`` continuing across appends and a year that may not be null.
+Tables are Parquet catalog tables in one database. Every table has a dense
+``id`` continuing across appends and a year that may not be null. Files are
+sorted by year, so readers skip what lies outside the years they ask for.
+
+An overwrite or a replacement of years writes the whole table to a new version
+folder and then sets the table's location to it. That one catalog change is the
+commit: a run that stops before it leaves the table as it was, and a reader that
+began earlier goes on with the old version. Old version folders stay until
+someone removes them.
 
 Loads run in three steps: conform and guard the rows (a null year or period
 label raises inside the job), assign ids (which materialises the rows in
 the checkpoint folder, so a rejected load fails before the table is
-touched), then write. Each write is one Spark job committed by the file
+touched), then write. An append is one Spark job committed by the file
 commit protocol: a failed job publishes no files. The ids assume one writer
 per table at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -22,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from ledgerspark.layout import MONTH_NAMES, QUARTER_NAMES, ANNUAL_NAME
 from ledgerspark.operators.ids import dense_ids
 
+log = logging.getLogger(__name__)
+
 SERVING_KEYS = ("ano", "negocio", "linea", "pais_territorio_negocio",
                 "nivel1", "nivel2", "nivel3", "nivel4", "nivel9")
 KEY_TYPES = {"ano": T.IntegerType()} | {k: T.StringType() for k in SERVING_KEYS[1:]}
@@ -113,9 +122,13 @@ class ServingStore:
     def _create(self, table: str, columns: Sequence[str], types: dict) -> None:
         if self.exists(table):
             return
-        cols = ", ".join([f"id BIGINT"] + [f"{c} {types[c].simpleString().upper()}" for c in columns])
+        cols = ", ".join(["id BIGINT"] + [f"{c} {types[c].simpleString().upper()}" for c in columns])
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet "
-                       f"PARTITIONED BY (ano)")
+                       f"LOCATION {_quoted(self._new_version(table))}")
+
+    def _new_version(self, table: str) -> str:
+        """A new folder beside the table's other versions."""
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}/version-{uuid.uuid4().hex}"
 
     def create_long(self, table: str) -> None:
         self._create(table, LONG_COLUMNS, KEY_TYPES | {"mes": T.StringType(), "total_mes": T.DoubleType()})
@@ -135,33 +148,32 @@ class ServingStore:
         value = self.spark.table(self.name(table)).agg(F.max("id")).first()[0]
         return int(value or 0)
 
-    def _write(self, rows: DataFrame, table: str, overwrite: str | None) -> None:
-        target = self.spark.table(self.name(table))
-        ordered = rows.select(*target.columns)
-        if not overwrite:
-            ordered.write.insertInto(self.name(table))
-            return
-        # insertInto takes the overwrite mode from the session of the rows (in a
-        # stream's batch not the store's own), read when the command runs.
-        key, conf = "spark.sql.sources.partitionOverwriteMode", rows.sparkSession.conf
-        previous = conf.get(key)
-        conf.set(key, overwrite)
-        try:
-            ordered.write.insertInto(self.name(table), overwrite=True)
-        finally:
-            conf.set(key, previous)
+    def _append(self, rows: DataFrame, table: str) -> None:
+        columns = self.spark.table(self.name(table)).columns
+        rows.select(*columns).sortWithinPartitions("ano").write.insertInto(self.name(table))
 
-    def _load(self, rows: DataFrame, table: str, mode: str, order: list[Column]) -> int:
-        if mode not in ("append", "overwrite"):
-            raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-        start = 1 if mode == "overwrite" else self.max_id(table) + 1
+    def _publish(self, rows: DataFrame, table: str) -> None:
+        """Make ``rows`` the table's content by one change of its location."""
+        version = self._new_version(table)
+        columns = self.spark.table(self.name(table)).columns
+        rows.select(*columns).sortWithinPartitions("ano").write.parquet(version)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(version)}")
+        self.spark.catalog.refreshTable(self.name(table))
+        log.info("%s is now at %s", self.name(table), version)
+
+    def _with_ids(self, rows: DataFrame, order: list[Column], start: int) -> tuple[DataFrame, int]:
         try:
-            ided, n = dense_ids(rows, order, start=start)
+            return dense_ids(rows, order, start=start)
         except Exception as exc:
             if "NOT NULL constraint failed" in str(exc):
                 raise LoadRejected(_constraint_message(exc)) from exc
             raise
-        self._write(ided, table, "static" if mode == "overwrite" else None)
+
+    def _load(self, rows: DataFrame, table: str, mode: str, order: list[Column]) -> int:
+        if mode not in ("append", "overwrite"):
+            raise ValueError(f"mode must be append or overwrite, not {mode!r}")
+        ided, n = self._with_ids(rows, order, 1 if mode == "overwrite" else self.max_id(table) + 1)
+        (self._publish if mode == "overwrite" else self._append)(ided, table)
         return n
 
     def load_long(self, df: DataFrame, table: str, mode: str = "append") -> int:
@@ -181,36 +193,27 @@ class ServingStore:
         self.create_long(table)
         low = _lower(rows)
         conformed = low.select(F.col("id").cast("bigint").alias("id"), *_long_columns(low))
-        self._write(require_not_null(conformed, NOT_NULL), table, None)
+        self._append(require_not_null(conformed, NOT_NULL), table)
         return self.spark.table(self.name(table)).count()
 
     def replace_years(self, df: DataFrame, table: str, years: Sequence[int] = ()) -> tuple[int, int]:
         """Replace every year present in ``df``, and all of ``years``, with the rows of ``df``; other years stay.
 
         Returns ``(rows removed, rows added)``. The new rows' ids continue
-        after the largest id the table held before. Only the partitions of
-        the new years are rewritten (dynamic partition overwrite), in one job.
+        after the largest id the table held before. All years change at once.
         """
         self.create_long(table)
         rows = require_not_null(conform_long(df), NOT_NULL)
-        start = self.max_id(table) + 1
-        try:
-            ided, added = dense_ids(rows, long_order(), start=start)
-        except Exception as exc:
-            if "NOT NULL constraint failed" in str(exc):
-                raise LoadRejected(_constraint_message(exc)) from exc
-            raise
+        ided, added = self._with_ids(rows, long_order(), self.max_id(table) + 1)
         filled = {r[0] for r in ided.select("ano").distinct().collect()}
-        existing = self.spark.table(self.name(table))
-        removed = existing.where(F.col("ano").isin(*filled, *years)).count()
-        self._write(ided, table, "dynamic")
-        for year in set(years) - filled:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (ano = {int(year)})")
-        self.spark.catalog.refreshTable(self.name(table))
+        existing, replaced = self.spark.table(self.name(table)), F.col("ano").isin(*filled, *years)
+        removed = existing.where(replaced).count()
+        if added or removed:
+            self._publish(existing.where(~replaced).unionByName(ided), table)
         return removed, added
 
     def drop(self, table: str) -> None:
-        """Drop the table if it exists."""
+        """Drop the table if it exists; its version folders stay."""
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": f"{self.database}.{table}"})
 
     def reload_long(self, df: DataFrame, table: str) -> int:
@@ -244,6 +247,10 @@ class ServingStore:
             catalog.setCurrentDatabase(previous)
 
 
+def _quoted(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _constraint_message(exc: Exception) -> str:
     text = str(exc)
     start = text.find("NOT NULL constraint failed")

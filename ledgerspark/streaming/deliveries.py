@@ -22,6 +22,7 @@ from ledgerspark.layout import DEFAULT_LAYOUT
 from ledgerspark.operators.facts import cost_fact
 from ledgerspark.operators.restatement import latest_by_key
 from ledgerspark.operators.serving import ServingStore
+from ledgerspark.plans import incremental
 from ledgerspark.sources import archives as A
 from ledgerspark.sources import exports as X
 from ledgerspark.sources.tables import write_parquet
@@ -138,6 +139,17 @@ def served_cost_fact(store: ServingStore, table: str = "costos_totales_largo") -
     return t.select(*[F.col(c).alias(names[c]) for c in t.columns if c in names])
 
 
+# ---------------------------------------------------------------- both serving tables
+def serving_stream(archives: DataFrame, keys: DataFrame, state: str, checkpoint: str, store: ServingStore,
+                   available_now: bool = True) -> StreamingQuery:
+    """Keep both long serving tables current as encrypted deliveries land.
+
+    Each micro-batch is an incremental run. A batch that runs again finds its
+    deliveries in the register of ``state`` and counts none twice.
+    """
+    return _run(archives, lambda batch, _: incremental.update(batch, keys, store, state) and None, checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- archives
 def extract_archive_stream(archives: DataFrame, keys: DataFrame, output: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:

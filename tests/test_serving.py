@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Window, functions as F
 
+from ledgerspark.operators import serving
 from ledgerspark.operators.ids import with_dense_ids
 from ledgerspark.operators.serving import LoadRejected, MissingColumn, ServingStore
 
@@ -61,6 +62,26 @@ def test_replace_years(spark):
     assert sorted(r.id for r in t.filter("ano = 2020").collect()) == [13, 14]
 
 
+@pytest.mark.parametrize("change", [lambda s, df: s.load_long(df, "c", mode="overwrite"), lambda s, df: s.replace_years(df, "c")])
+def test_a_run_stopped_before_the_switch_leaves_the_old_rows(spark, monkeypatch, change):
+    store = ServingStore.fresh(spark, "t_serving")
+    store.load_long(long_rows(spark), "c")
+    before = sorted(map(tuple, store.read("c").collect()))
+
+    def stop(path):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(serving, "_quoted", stop)
+        with pytest.raises(KeyboardInterrupt):
+            change(store, long_rows(spark, units=("0009",)))
+    assert sorted(map(tuple, store.read("c").collect())) == before
+    earlier = store.read("c")
+    change(store, long_rows(spark, units=("0009",)))
+    assert store.read("c").count() == 2
+    assert sorted(map(tuple, earlier.collect())) == before  # a reader that began earlier
+
+
 def test_reload_summary_and_sql(spark):
     store = ServingStore.fresh(spark, "t_serving")
     store.load_long(long_rows(spark), "c")
