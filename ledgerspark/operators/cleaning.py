@@ -27,45 +27,24 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header_name(c) for c in df.columns])
 
 
-def infer_text_types(df: DataFrame, columns: list[str] | None = None) -> dict[str, T.DataType]:
-    """Pick int, bigint, double or string for text columns from all their values.
+#: A whole number without leading zeros, and one that may have decimals.
+WHOLE_NUMBER = r"^-?(0|[1-9][0-9]*)\z"
+NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
 
-    One aggregate counts, per column, the non-null values that do not convert;
-    the narrowest type every value converts to wins. Codes with leading zeros stay text, because
-    ``0007`` would not survive the round trip through a number.
-    """
-    columns = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if not columns:
-        return {}
-    checks = []
-    for i, c in enumerate(columns):
-        v = F.col(f"`{c}`")
-        as_long = v.try_cast("bigint")
-        exact = as_long.isNotNull() & (as_long.cast("string") == v)
-        checks += [
-            F.count(v).alias(f"n{i}"),
-            F.count(F.when(v.isNotNull() & ~exact, 1)).alias(f"notlong{i}"),
-            F.count(F.when(v.isNotNull() & (~exact | (F.abs(as_long) > 2147483647)), 1)).alias(f"notint{i}"),
-            F.count(F.when(v.isNotNull() & (v.try_cast("double").isNull() | v.rlike(r"^-?0[0-9]")), 1))
-            .alias(f"notdouble{i}"),
-        ]
-    row = df.agg(*checks).first()
-    types: dict[str, T.DataType] = {}
-    for i, c in enumerate(columns):
-        if row[f"n{i}"] == 0:
-            types[c] = T.StringType()
-        elif row[f"notint{i}"] == 0:
-            types[c] = T.IntegerType()
-        elif row[f"notlong{i}"] == 0:
-            types[c] = T.LongType()
-        elif row[f"notdouble{i}"] == 0:
-            types[c] = T.DoubleType()
-        else:
-            types[c] = T.StringType()
-    return types
 
+def infer_types(texts: DataFrame, name: str = "column_name", value: str = "value") -> DataFrame:
+    """The narrowest type that fits all texts of each column: ``name, filled, leading_zeros, inferred_type``.
 
-def apply_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    """Cast the named columns; a value that does not convert becomes null."""
-    return df.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`")
-                       for c in df.columns])
+    ``texts`` has a row for each column and record. ``filled`` counts the texts
+    that aren't null, and ``leading_zeros`` codes such as ``0007``, which a number
+    would damage and which therefore stay text. The type is bigint, double or
+    string. Everything is counted, so parts of the records can be summed up apart.
+    """
+    v = F.col(value)
+    whole = v.rlike(WHOLE_NUMBER) & v.try_cast("bigint").isNotNull()
+    counts = texts.groupBy(name).agg(
+        F.count(v).alias("filled"), F.count_if(v.rlike(r"^0[0-9]+\z")).alias("leading_zeros"),
+        F.count_if(whole).alias("whole"), F.count_if(v.rlike(NUMBER)).alias("numbers"))
+    kind = (F.when(F.col("filled") == 0, "string").when(F.col("whole") == F.col("filled"), "bigint")
+            .when(F.col("numbers") == F.col("filled"), "double").otherwise("string"))
+    return counts.select(name, "filled", "leading_zeros", kind.alias("inferred_type"))

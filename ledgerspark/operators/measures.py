@@ -14,12 +14,14 @@ bounded by the number of distinct grain values, never by the ledger size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerspark.functions.arithmetic import safe_divide
 from ledgerspark.functions.periods import period_date
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
+from ledgerspark.operators.report import exact_sum
 
 
 def with_period(fact: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -60,6 +62,36 @@ def cost_to_sales(costs: DataFrame, sales: DataFrame, grain: Sequence[str],
                          "cost_total", "sales_total", ratio.alias(ratio_name))
 
 
+def cost_to_sales_cube(costs: DataFrame, sales: DataFrame, dimensions: dict[str, str],
+                       layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The measure with every subtotal: by month, by year and overall, with any of ``dimensions``.
+
+    ``dimensions`` maps the name of a flag to its column. The flag is true where
+    a row covers all values of the column, which is then null; elsewhere a null is
+    a value of its own. Both facts are read once and brought to the finest grain;
+    all other grains are grouping sets of that. Rows are those that the cost fact has.
+    """
+    periods = {"month": [layout.year, layout.period_date], "year": [layout.year], "all": []}
+    columns = [layout.year, layout.period_date, *dimensions.values()]
+
+    def amounts(fact: DataFrame, own: str, other: str) -> DataFrame:
+        finest = with_period(fact, layout).groupBy(*columns)
+        return finest.agg(exact_sum(f"`{layout.period_value}`", fact.schema[layout.period_value].dataType).alias(own)).withColumn(
+            other, F.lit(None).cast("decimal(38,4)"))
+
+    both = amounts(costs, "cost_total", "sales_total").unionByName(amounts(sales, "sales_total", "cost_total"))
+    chosen = [[c for c, kept in zip(dimensions.values(), picks) if kept] for picks in product((True, False), repeat=len(dimensions))]
+    sets = [[F.col(c) for c in [*own, *some]] for own in periods.values() for some in chosen]
+    totals = both.groupingSets(sets, *columns).agg(
+        F.when(F.grouping(layout.period_date) == 0, "month").when(F.grouping(layout.year) == 0, "year").otherwise("all")
+        .alias("period_grain"),
+        *((F.grouping(c) == 1).alias(flag) for flag, c in dimensions.items()),
+        F.sum("cost_total").cast("double").alias("cost_total"), F.sum("sales_total").cast("double").alias("sales_total"))
+    return totals.where(F.col("cost_total").isNotNull()).select(
+        "period_grain", layout.year, layout.period_date, *(c for pair in dimensions.items() for c in pair),
+        "cost_total", "sales_total", safe_divide(F.col("cost_total"), F.col("sales_total")).alias("cost_to_sales"))
+
+
 def grand_cost_to_sales(costs: DataFrame, sales: DataFrame,
                         layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row: all cost over all sales (every sales row counts, even unreachable ones)."""

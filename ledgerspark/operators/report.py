@@ -22,7 +22,7 @@ to 17 times smaller.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -85,6 +85,25 @@ def period_totals(ledger: DataFrame, keys: Iterable[str] = (), periods: Iterable
     return totals.select(*keys, *(absolute(name, kind) for name in periods))
 
 
+def account_statement(ledger: DataFrame, levels: Sequence[str], layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every account of each year from the top level down, with its monthly totals and its signed ``net_amount``.
+
+    An account at level ``n`` is a combination of the first ``n`` levels whose
+    last one is filled; deeper levels are null. The ledger is summed once by
+    all levels, and those sums are added up for each level.
+    """
+    months, money = layout.month_names, "decimal(38,4)"
+    finest = signed_totals(ledger, [layout.year, *levels], months, layout)
+    each = finest.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(len(levels)))))
+    each = each.where(F.get(F.array(*levels), F.col("level") - 1).isNotNull())
+    accounts = each.select(layout.year, "level", *(F.when(F.col("level") >= n, F.col(c)).alias(c) for n, c in enumerate(levels, 1)), *months)
+    totals = accounts.groupBy(layout.year, "level", *levels).agg(*(F.expr(f"cast(sum({m}) as {money})").alias(m) for m in months))
+    kind = ledger.schema[layout.month_columns[0]].dataType
+    net = " + ".join(f"coalesce({m}, 0)" for m in months)
+    return totals.select(layout.year, "level", *levels, *(absolute(m, kind) for m in months),
+                         F.expr(f"cast({net} as {kind.simpleString()})").alias("net_amount"))
+
+
 def by_period(totals: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """A row for each group and period of ``totals``: its keys, the period's name and its total."""
     names = set(period_names(layout))

@@ -18,7 +18,7 @@ from ledgerspark.operators import audits, measures, trends
 from ledgerspark.operators.cleaning import clean_ledger
 from ledgerspark.operators.facts import account_rows, cost_fact as build_cost_fact
 from ledgerspark.operators.facts import sales_fact as build_sales_fact
-from ledgerspark.operators.report import by_period, filter_month, not_budget, period_totals
+from ledgerspark.operators.report import account_statement as build_account_statement, by_period, filter_month, not_budget, period_totals
 from ledgerspark.sources.tables import read_table
 
 L = DEFAULT_LAYOUT
@@ -476,3 +476,46 @@ COST_GROWTH_DRIVERS_SQL = (
         f"{x}.\"{k}\" IS NOT DISTINCT FROM a.\"{k}\"" for k in ("Negocio", "Nivel2", "Nivel3")) for x, back in (("n", 0), ("p", 1)))
     + ") SELECT *, cost - previous_cost AS change, rank() OVER (PARTITION BY \"Ano\", \"Negocio\" "
     "ORDER BY round(cost - previous_cost, 4) DESC) AS growth_rank FROM c")
+
+
+CUBE_DIMENSIONS = {"territory_total": L.territory, "unit_total": L.unit, "line_total": L.line}
+
+
+def cost_to_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost-to-sales fraction with every subtotal: any of territory, unit and line, by month, by year and overall."""
+    return measures.cost_to_sales_cube(*_facts(spark, tables_dir), CUBE_DIMENSIONS)
+
+
+def _grains(names: list[str]) -> list[list[str]]:
+    return [[]] if not names else [g for rest in _grains(names[1:]) for g in ([names[0], *rest], rest)]
+
+
+COST_TO_SALES_CUBE_SQL = f"""
+WITH amounts AS (
+  SELECT "Ano", {_PERIOD_SQL} AS Periodo, {", ".join(f'"{c}"' for c in CUBE_DIMENSIONS.values())}, TOTAL_MES AS cost, NULL AS sale
+  FROM ({COST_FACT_SQL})
+  UNION ALL
+  SELECT "Ano", {_PERIOD_SQL}, {", ".join(f'"{c}"' for c in CUBE_DIMENSIONS.values())}, NULL, TOTAL_MES FROM ({SALES_FACT_SQL}))
+SELECT CASE WHEN GROUPING(Periodo) = 0 THEN 'month' WHEN GROUPING("Ano") = 0 THEN 'year' ELSE 'all' END AS period_grain, "Ano", Periodo,
+  {", ".join(f'GROUPING("{c}") = 1 AS {flag}, "{c}"' for flag, c in CUBE_DIMENSIONS.items())},
+  sum(cost) AS cost_total, sum(sale) AS sales_total, CASE WHEN coalesce(sum(sale), 0) = 0 THEN 0 ELSE sum(cost) / sum(sale) END AS cost_to_sales
+FROM amounts
+GROUP BY GROUPING SETS ({", ".join("(" + ", ".join(f'"{c}"' for c in [*period, *some]) + ")"
+                                   for period in (["Ano", "Periodo"], ["Ano"], []) for some in _grains(list(CUBE_DIMENSIONS.values())))})
+HAVING count(cost) > 0"""
+
+
+LEVELS = [f"Nivel{n}" for n in range(1, 10)]
+
+
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profit-and-loss statement for drilling down: every account of each year with its totals, without budget rows."""
+    return build_account_statement(cleaned_ledger(spark, tables_dir).where(not_budget()), LEVELS)
+
+
+ACCOUNT_STATEMENT_SQL = " UNION ALL ".join(
+    f"""SELECT "Ano", {n} AS level, {", ".join(f'"{c}"' if k < n else f'NULL AS "{c}"' for k, c in enumerate(LEVELS))},
+    {", ".join(f'abs(coalesce(sum("{c}"), 0)) AS {m}' for c, m in zip(MONTH_COLUMNS, MONTH_NAMES))},
+    {" + ".join(f'coalesce(sum("{c}"), 0)' for c in MONTH_COLUMNS)} AS net_amount
+    FROM ({CLEANED_LEDGER_SQL}) WHERE "{LEVELS[n - 1]}" IS NOT NULL AND "Nombre_Cia" <> '{BUDGET_COMPANY}'
+    GROUP BY "Ano", {", ".join(f'"{c}"' for c in LEVELS[:n])}""" for n in range(1, 10))

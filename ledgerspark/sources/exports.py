@@ -69,26 +69,29 @@ def header_names(names: Column) -> Column:
     return F.transform(names, lambda h: F.replace(h, F.lit(" "), F.lit("_")))
 
 
+def file_id(exports: DataFrame) -> Column:
+    """What identifies a delivered file: its path, modification time and a hash of its content."""
+    time = F.col("modification_time") if "modification_time" in exports.columns else F.lit(None).cast("timestamp")
+    return F.struct("path", time.alias("modification_time"), F.xxhash64("content").alias("content_hash")).alias("file")
+
+
 def read_records(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per data record: ``file, record_no, raw, positions, header_fields``.
+    """One row per data record: ``file, record_no, raw, positions, header``.
 
-    ``file`` identifies the delivered file by path, modification time and a
-    hash of its content. ``positions`` holds the place of each ledger column in
-    that file's header, 0 where it is missing.
+    ``positions`` holds the place of each ledger column in that file's header,
+    0 where it is missing.
     """
-    time = F.col("modification_time") if "modification_time" in exports.columns else F.lit(None).cast("timestamp")
-    file = F.struct("path", time.alias("modification_time"), F.xxhash64("content").alias("content_hash"))
-    files = exports.select(file.alias("file"), split_records(decode_latin1(F.col("content"))).alias("records"))
+    files = exports.select(file_id(exports), split_records(decode_latin1(F.col("content"))).alias("records"))
     files = files.withColumn("header", header_names(split_fields(F.get("records", F.lit(0)))))
     positions = F.array(*[F.array_position("header", F.lit(c)).cast("int") for c in layout.columns])
     # The outer form keeps Catalyst from deriving a filter that would cut the file a second time.
-    records = files.select("file", positions.alias("positions"), F.size("header").alias("header_fields"),
+    records = files.select("file", positions.alias("positions"), "header",
                            F.posexplode_outer("records").alias("record_no", "raw"))
     return (records.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))
             .repartition("file", "record_no"))
 
 
-def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT, all_columns: bool = False) -> DataFrame:
     """Every data record of the files, checked and typed.
 
     Columns: ``file, record_no, reason, fields, raw`` and the ledger's columns,
@@ -97,7 +100,10 @@ def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) ->
     columns are dropped. ``reason`` is ``field_count`` for a record whose field
     count differs from the header's, else ``bad_number`` when the year is
     neither missing nor an integer or an amount neither missing nor a plain
-    decimal, else null. ``raw`` is kept for malformed records only.
+    decimal, else null. ``raw`` is kept for malformed records only. With
+    ``all_columns``, ``texts`` maps every column of the file's header, documented
+    or not, to the record's text, null where that is missing; of columns with the
+    same name the first counts.
     """
     rows = read_records(exports, layout).withColumn("values", split_fields(F.col("raw")))
     cells = F.transform("positions", lambda p: F.get("values", p - 1))
@@ -107,10 +113,14 @@ def parse_exports(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) ->
     bad_year = year.isNotNull() & (~year.rlike(INTEGER) | year.try_cast("int").isNull())
     bad_amount = F.exists(F.array(*[cell[c] for c in layout.double_columns]),
                           lambda v: v.isNotNull() & ~v.rlike(PLAIN_DECIMAL))
-    reason = (F.when(F.size("values") != F.col("header_fields"), "field_count")
+    reason = (F.when(F.size("values") != F.size("header"), "field_count")
               .when(bad_year | bad_amount, "bad_number"))
     typed = [(fold_accents(cell[f.name]) if isinstance(f.dataType, T.StringType)
               else cell[f.name].try_cast(f.dataType)).alias(f.name) for f in layout.schema.fields]
+    if all_columns:
+        named = F.filter(F.arrays_zip("header", F.transform("values", lambda c: null_tokens(c)).alias("text")),
+                         lambda f, at: F.array_position("header", f["header"]) == at + 1)
+        typed.append(F.when(F.size("values") == F.size("header"), F.map_from_entries(named)).alias("texts"))
     return (rows.withColumn("reason", reason)
             .select("file", "record_no", "reason", F.size("values").alias("fields"),
                     F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"), *typed))
@@ -138,7 +148,8 @@ def accepted_records(parsed: DataFrame, with_source: bool = False,
     """
     rejected = file_status(parsed).where("malformed > 0").select("file")
     source = ["file.path", "file.modification_time", "record_no"] if with_source else []
-    return parsed.join(rejected, "file", "left_anti").select(*layout.columns, *source)
+    texts = ["texts"] if "texts" in parsed.columns else []
+    return parsed.join(rejected, "file", "left_anti").select(*layout.columns, *source, *texts)
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:
@@ -147,10 +158,15 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
                      [F.col("file.path").alias("path"), "record_no", "reason", "fields", "raw"])
 
 
+def header_record(content: Column) -> Column:
+    """The names in a file's first record; null for a file without any."""
+    first = F.regexp_replace(F.regexp_extract(decode_latin1(content), HEADER_PATTERN, 1), r"\r\z", "")
+    return F.when(first != "", split_fields(first))
+
+
 def header_check(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each file's header against the documented ledger columns; reads only the first record."""
-    first = F.regexp_replace(F.regexp_extract(decode_latin1(F.col("content")), HEADER_PATTERN, 1), r"\r\z", "")
-    names = F.when(first != "", split_fields(first))
+    names = header_record(F.col("content"))
     expected = F.array(*[F.lit(c) for c in layout.columns])
     h = exports.select("path", F.coalesce(names, F.array().cast("array<string>")).alias("raw"))
     h = h.withColumn("norm", header_names(F.col("raw")))

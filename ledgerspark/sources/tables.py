@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,8 +65,12 @@ def read_files(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def read_staged_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The staged ledger at ``path``; raises if no complete staged output is there."""
+def read_staged_ledger(spark: SparkSession, path: str, with_source: bool = False,
+                       layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The staged ledger at ``path``, with each row's file if it was staged so; raises if no complete output is there."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete staged ledger at {path}; stage the exports first")
-    return spark.read.parquet(path)
+    schema = T.StructType([*layout.schema.fields])
+    if with_source:
+        schema.add("path", "string").add("modification_time", "timestamp").add("record_no", "long")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

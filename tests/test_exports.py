@@ -123,7 +123,7 @@ def test_stage_writes_zstd_and_skips_complete_output(spark, scratch, sf0001):
     exports = E.read_exports(spark, sf0001)
     first = E.stage_exports(exports, output=out, rejects=rejects)
     n = first.count()
-    parts = [f for f in os.listdir(out) if f.endswith(".parquet")]
+    parts = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
     assert parts and all(".zstd." in f for f in parts)
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
     # A complete output is reused: staging an empty source returns it unchanged.
@@ -260,3 +260,32 @@ def test_encoding_repair(spark, odd):
                        (E.read_exports(spark, odd), E.export_encoding_repair(spark, odd))):
         want = sorted((r["path"], *expected(bytes(r["content"]))) for r in given.collect())
         assert sorted((r["path"], r["encoding"], bytes(r["content"]), r["replaced"]) for r in got.collect()) == want
+
+
+def test_open_schema_keeps_every_column(spark, scratch):
+    # Made-up files whose headers differ; one repeats a name and one is rejected.
+    files = _files(spark, {
+        "/a.csv": "Ano|Cost Centre|ratio|note|note\r\n2020|0012|1|ña|x\r\n2021|7|NULL||y\r\n".encode("latin-1"),
+        "/b.csv": b"ratio|Ano|NOTE|big|none\r\n-2.50|2020|5|9223372036854775808|\r\n",
+        "/c.csv": b"Ano|bad\r\n2020|1|2\r\n", "/d.csv": b"Ano|header only\r\n"})
+    out = os.path.join(scratch, "open-schema")
+    report = {r[0]: tuple(r)[1:] for r in E.stage_open_schema(files, out).collect()}
+    assert report == {
+        "Ano": (3, 0, "bigint", "int"), "Cost_Centre": (2, 1, "string", "string"), "ratio": (2, 0, "double", "double"),
+        "note": (1, 0, "string", "string"), "NOTE": (1, 0, "bigint", "bigint"), "big": (1, 0, "double", "double"),
+        "none": (0, 0, "string", "string"), "header_only": (0, 0, "string", "string")}
+    rows = spark.read.parquet(f"{out}/ledger")
+    assert rows.columns[:len(LEDGER_SCHEMA)] == LEDGER_SCHEMA.names
+    got = rows.select("Ano", "Cost_Centre", "ratio", "note_2", "NOTE", "big").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(2020, "0012", 1.0, "na", None, None), (2021, "7", None, None, None, None), (2020, None, -2.5, None, 5, 2.0**63)], key=str)
+
+
+def test_staged_years_are_read_alone(spark, scratch):
+    staged = E.stage_exports(_files(spark, {"/in/dirty.csv": DIRTY}), os.path.join(scratch, "by-year"))
+    assert staged.schema == LEDGER_SCHEMA and staged.count() == 4
+    year = staged.where("Ano = 2020")
+    assert "PartitionFilters: [isnotnull(Ano" in year._jdf.queryExecution().toString()
+    assert {os.path.basename(os.path.dirname(f)) for f in year.inputFiles()} >= {"Ano=2020"}
+    none = E.stage_exports(_files(spark, {"/x.csv": b"Ano|Cia\r\n"}), os.path.join(scratch, "no-years"))
+    assert none.schema == LEDGER_SCHEMA and none.count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.layout import COST_LABEL, SALES_LABEL
 from ledgerspark.operators import measures
+from ledgerspark.operators.cleaning import infer_types
 from ledgerspark.operators.facts import cost_fact, sales_fact
 from ledgerspark.operators.report import by_period, not_budget, period_totals
 from tests.ledger_rows import golden_ledger
@@ -66,13 +67,14 @@ def test_chosen_periods(spark, periods):
     assert long.columns == keys + ["MES", "TOTAL_MES"] and long.count() == 4 * (len(wide.columns) - 2)
 
 
-def test_infer_text_types(spark):
-    from pyspark.sql import types as T
-    from ledgerspark.operators.cleaning import apply_types, infer_text_types
-    rows = [("12", "0007", "1.5", "x", "3000000000", None), ("-3", "0012", "2", "y", "1", None)]
-    df = spark.createDataFrame(rows, "a string, code string, amount string, name string, big string, empty string")
-    types = infer_text_types(df)
-    assert types == {"a": T.IntegerType(), "code": T.StringType(), "amount": T.DoubleType(),
-                     "name": T.StringType(), "big": T.LongType(), "empty": T.StringType()}
-    typed = apply_types(df, types).first()
-    assert (typed.a, typed.code, typed.amount, typed.big) == (12, "0007", 1.5, 3000000000)
+@pytest.mark.parametrize("values, expected", [
+    (["12", "-3", "0", None], (3, 0, "bigint")),
+    (["12", "0007", "00"], (3, 2, "string")),
+    (["1.5", "2", "-0.25"], (3, 0, "double")),
+    (["9223372036854775807", "-9223372036854775808"], (2, 0, "bigint")),
+    (["9223372036854775808", "1"], (2, 0, "double")),
+    (["NaN", "1"], (2, 0, "string")), (["1e5"], (1, 0, "string")), (["-0"], (1, 0, "bigint")),
+    ([" 1"], (1, 0, "string")), (["1\n"], (1, 0, "string")), ([None, None], (0, 0, "string"))])
+def test_infer_types(spark, values, expected):
+    df = spark.createDataFrame([("c", v) for v in values], "column_name string, value string")
+    assert infer_types(df.repartition(3)).first()[1:] == expected

@@ -40,6 +40,8 @@ CASES = [
     (R.cost_share_change_by_line, R.COST_SHARE_CHANGE_BY_LINE_SQL),
     (R.budget_variance_by_line, R.BUDGET_VARIANCE_BY_LINE_SQL),
     (R.cost_growth_drivers, R.COST_GROWTH_DRIVERS_SQL),
+    (R.cost_to_sales_cube, R.COST_TO_SALES_CUBE_SQL),
+    (R.account_statement, R.ACCOUNT_STATEMENT_SQL),
 ]
 
 
