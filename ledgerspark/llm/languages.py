@@ -30,17 +30,23 @@ _SPACE = re.compile(r"\s")
 
 
 @functools.cache
-def _is_letter() -> np.ndarray:
-    """For every code point whether it is a letter or a mark on one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+def _kinds() -> np.ndarray:
+    """For every code point 2 if it is a letter, 1 if it is a mark, which may stand on a letter, and else 0."""
+    return np.fromiter(({"L": 2, "M": 1}.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)), np.uint8, 0x110000)
 
 
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of all letters in turn, where among them each word starts, and the text that each word is in."""
     lowered = [t.lower() for t in texts]
     codes = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = np.where(_is_letter()[codes], codes, 0)
-    at = np.flatnonzero(letters)
+    kinds = _kinds()[codes]
+    at = np.flatnonzero(kinds)
+    if len(at):  # marks without any letter, such as those that follow a symbol, are no word
+        starts = np.flatnonzero(np.diff(at, prepend=-1) > 1)
+        bare = np.maximum.reduceat(kinds[at], starts) < 2
+        at = at[~np.repeat(bare, np.diff(np.r_[starts, len(at)]))] if bare.any() else at
+    letters = np.zeros_like(codes)
+    letters[at] = codes[at]
     mixed = (letters[at - 1] * np.uint32(0x9E3779B1) ^ letters[at] * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D)
     mixed = (mixed ^ letters[at + 1]) * np.uint32(0x27D4EB2F)
     starts = np.flatnonzero(np.diff(at, prepend=-1) > 1) if len(at) else at
