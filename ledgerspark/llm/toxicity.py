@@ -69,21 +69,24 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def count_terms(texts: pa.Array, number: dict[str, int], learn: bool = False) -> Counts:
-    """How often each text has each term of ``number``; to ``learn``, new terms get the next numbers."""
+    """How often each text has each term.
+
+    Terms that ``number`` lacks get the next numbers, which it keeps only to ``learn``.
+    """
     lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     words = lists.flatten().dictionary_encode()
     found = [terms(w) for w in words.dictionary.to_pylist()]
-    if learn:
-        for own in found:
-            for term in own:
-                number.setdefault(term, len(number))
     sizes = np.fromiter(map(len, found), np.int64, len(found))
-    # Terms without a number stay as -1 until the words are put together.
-    flat = np.fromiter(map(number.get, itertools.chain.from_iterable(found), itertools.repeat(-1)), np.int64, sizes.sum())
+    named = list(itertools.chain.from_iterable(found))
+    flat = np.fromiter(map(number.get, named, itertools.repeat(-1)), np.int64, len(named))
+    missing, new = np.flatnonzero(flat < 0), {}
+    flat[missing] = [new.setdefault(named[k], len(number) + len(new)) for k in missing.tolist()]
+    if learn:
+        number.update(new)
     codes = words.indices.to_numpy()
     text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
     at = flat[_spans((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
-    pairs, times = np.unique((np.repeat(text << 32, sizes[codes]) | at)[at >= 0], return_counts=True)
+    pairs, times = np.unique(np.repeat(text << 32, sizes[codes]) | at, return_counts=True)
     return Counts(np.searchsorted(pairs, np.arange(len(texts) + 1) << 32), pairs & 0xFFFFFFFF, times)
 
 
@@ -146,10 +149,16 @@ class Examples:
         table[np.repeat(np.arange(len(often)), sizes[often]), self.where[at]] = self.values[at]
         return row, table
 
-    def weigh(self, at: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """Weights of a text's terms, of unit length together."""
-        weights = (1 + np.log(times)) * self.weights[at]
-        return weights / max(1e-12, math.sqrt((weights ** 2).sum()))
+    def weigh(self, at: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The indexed terms of a text and their weights; all of its terms together have unit length.
+
+        Terms that no example has are as rare as those of one example.
+        """
+        known = np.searchsorted(at, len(self.weights))
+        weights = 1 + np.log(times)
+        weights[:known] *= self.weights[at[:known]]
+        weights[known:] *= math.log(1 + len(self.labels))
+        return at[:known], weights[:known] / max(1e-12, math.sqrt((weights ** 2).sum()))
 
     def nearest(self, texts: Counts, k: int, but: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the ``k`` most similar examples and their cosines, ties to the earlier example.
@@ -162,8 +171,8 @@ class Examples:
             group = range(first, min(first + TOGETHER, len(texts.starts) - 1))
             often, rest = np.zeros((len(group), len(table))), []
             for n, text in enumerate(group):
-                at, times = texts.of(text)
-                weights, rows = self.weigh(at, times), row[at]
+                at, weights = self.weigh(*texts.of(text))
+                rows = row[at]
                 often[n, rows[rows >= 0]] = weights[rows >= 0]
                 rest.append((at[rows < 0], weights[rows < 0]))
             for n, (cosines, (at, weights)) in enumerate(zip(often @ table, rest)):
@@ -233,7 +242,7 @@ def index_examples(table: pa.Table, total: dict[int, int], neighbours: int) -> E
                      np.zeros(0, np.int32), np.zeros(0))
     by_term = np.argsort(at, kind="stable")
     index.where = np.repeat(np.arange(len(labels), dtype=np.int32), sizes)[by_term]
-    index.values = np.concatenate([np.zeros(0), *(index.weigh(*counts.of(e)) for e in range(len(labels)))])[by_term]
+    index.values = np.concatenate([np.zeros(0), *(index.weigh(*counts.of(e))[1] for e in range(len(labels)))])[by_term]
     index.share = total.get(1, 0) / max(1, sum(total.values()))
     if len(set(labels)) == 2:
         each = np.array([total[x] / (labels == x).sum() for x in (0, 1)])[labels.astype(int)]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from ledgerspark.llm import languages, licences, toxicity
 
-SYLLABLES = {"aa": "ka to ri mu ne sho".split(), "bb": "blen dar vrost ig um chel".split(), "cc": "éla oui tré ñu gö ça".split()}
+SYLLABLES = {"aa": "ka to ri mu ne sho".split(), "bb": "blen dar vrost ig um chel".split(), "cc": "éla oui tré ñu gö ça".split(),
+             "zz": "pfi wux yol".split()}
 
 
 def prose(lot, lang, words=60):
@@ -24,10 +28,10 @@ def model(spark):
 def test_languages_and_mixtures(spark, model):
     lot = np.random.default_rng(1)
     texts = [prose(lot, lang) for lang in ("aa", "bb", "cc")] + [prose(lot, "aa", 70) + " " + prose(lot, "bb", 30)]
-    texts += [None, "", "12 34 !?", "ka" * 100_000]
+    texts += [None, "", "12 34 !?", "ka" * 100_000, "\u2764\ufe0f 12"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'z' lang_pred", "2 lang")
     got = languages.identify(docs, model).orderBy("doc_id").toPandas()
-    assert got["lang_pred"].tolist() == ["aa", "bb", "cc", "aa", "und", "und", "und", "aa"]
+    assert got["lang_pred"].tolist() == ["aa", "bb", "cc", "aa", "und", "und", "und", "aa", "und"]
     assert got["lang_shares"][3]["aa"] == pytest.approx(0.7, abs=0.05) and len(got["lang_shares"][3]) == 2
     assert got["score"].between(0, 1).all() and (got["score"][4:7] == 0).all() and (got["score"][:3] == 1).all()
 
@@ -69,21 +73,33 @@ def test_texts_beside_the_labels_give_the_same_examples(spark):
     assert one.ids.tolist() == two.ids.tolist() and one.terms == two.terms and one.shift == two.shift
 
 
+def plain_vector(text, weight, rarest):
+    """Weights of a text's terms at unit length, term by term."""
+    times = Counter(t for word in text.lower().split() for t in toxicity.terms(word))
+    vector = {t: (1 + math.log(n)) * weight.get(t, rarest) for t, n in times.items()}
+    length = math.sqrt(sum(w * w for w in vector.values()))
+    return {t: w / length for t, w in vector.items()}
+
+
 def test_nearest_examples_are_exact(spark):
     lot = np.random.default_rng(4)
-    index = toxicity.train(spark.createDataFrame(examples(lot, 300), "doc_id long, text string, toxic int"))
-    assert index.terms
-    vectors = np.zeros((len(index.ids), len(index.terms)))
-    for term, (first, last) in enumerate(zip(index.starts[:-1], index.starts[1:])):
-        vectors[index.where[first:last], term] = index.values[first:last]
-    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1)
-    for _ in range(50):
-        at = np.sort(lot.choice(len(index.terms), 3, replace=False))
-        times = lot.integers(1, 4, len(at))
-        cosines = vectors[:, at] @ index.weigh(at, times)
-        order = [e for e in np.lexsort([np.arange(len(cosines)), -np.round(cosines, 9)]) if cosines[e] > 0][:7]
-        found, scores = next(index.nearest(toxicity.Counts(np.array([0, len(at)]), at, times), 7))
-        assert found.tolist() == order and scores == pytest.approx(cosines[order])
+    rows = examples(lot, 300)
+    index = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    having = Counter(t for _, text, _ in rows for t in {t for word in text.lower().split() for t in toxicity.terms(word)})
+    rare = {t: math.log(1 + len(rows) / n) for t, n in having.items()}
+    weight = {t: index.weights[k] for t, k in index.terms.items()}
+    assert weight.keys() == rare.keys() and all(weight[t] >= rare[t] - 1e-9 for t in rare)
+    assert sum(weight[t] > 1.5 * rare[t] for t in rare) < 0.1 * len(rare)  # few terms are weighed up
+    known = {k: plain_vector(text, weight, math.log(1 + len(rows))) for k, text, _ in rows}
+    fresh = [(k, f"{text} {prose(lot, 'zz', 5)}") for k, text, _ in examples(lot, 30)] + [(98, "grumbod"), (99, f"grumbod {prose(lot, 'zz', 500)}")]
+    got = toxicity.score(spark.createDataFrame(fresh, "doc_id long, text string"), index, neighbours=7).collect()
+    for row in got:
+        own = plain_vector(row["text"], weight, math.log(1 + len(rows)))
+        cosines = sorted((-round(sum(w * known[k].get(t, 0) for t, w in own.items()), 9), k) for k in known)
+        assert [e["example"] for e in row["evidence"]] == [k for c, k in cosines[:7] if c < 0]
+        assert [e["cosine"] for e in row["evidence"]] == pytest.approx([-c for c, _ in cosines[:7] if c < 0])
+    score = {r["doc_id"]: r["score"] for r in got}
+    assert score[99] < score[98]  # one insult among 500 other words
 
 
 def test_a_copy_of_a_toxic_example_is_toxic_without_common_insults(spark):
