@@ -15,11 +15,15 @@ used to build a file path.
 from __future__ import annotations
 
 import io
+import re
+import shutil
 import sys
+import uuid
 import zipfile
 import zlib
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
@@ -33,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INVALID_TOKEN = "invalid_token"
 CORRUPT_ZIP = "corrupt_zip"
 OK = "ok"
+#: Bytes of a member held at once while it is unpacked into a file.
+PIECE_BYTES = 1 << 20
 
 
 def key_ring(keys: DataFrame) -> DataFrame:
@@ -108,6 +114,8 @@ _EXTRACT_ARROW = pa.schema([
     ("path", pa.string()), ("member", pa.string()), ("content", pa.binary()), ("member_no", pa.int32()),
     ("members", pa.int32()), ("status", pa.string()), ("key_id", pa.int64()), ("plain_bytes", pa.int64()),
     ("error", pa.string())])
+_UNPACKED = pa.schema([("path", pa.string()), ("member", pa.string()), ("file", pa.string()), ("length", pa.int64()),
+                       ("status", pa.string()), ("error", pa.string())])
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError, OSError,
                RuntimeError)  # zipfile raises it for a member that needs a password
 
@@ -204,3 +212,42 @@ def extract_to(archives: DataFrame, keys: DataFrame, members_out: str, quarantin
                 "quarantined": spark.read.parquet(quarantine_out).count()}
     finally:
         extracted.unpersist()
+
+
+# ---------------------------------------------------------------- members as files
+def unpack_to(archives: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
+    """Unpack deliveries into files under ``folder``, a piece at a time: ``path, member, file, length, status, error``.
+
+    For archives whose members are too large for a row or for a worker's
+    memory. Files get names of their own, since member names are data; a task
+    that runs again writes new ones, and only the files of the returned table
+    count. A delivery that fails has one row without a file. Select the ok rows
+    with ``file`` as ``path`` to stage them in ranges.
+    """
+    opened = open_tokens(archives, keys).select("path", "status", "plaintext")
+
+    def unpack(path: str, data: bytes):
+        store, root = fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", folder))
+        store.create_dir(root, recursive=True)
+        with zipfile.ZipFile(io.BytesIO(data)) as archive:
+            for info in archive.infolist():
+                if not info.is_dir():
+                    name = f"member-{uuid.uuid4().hex}.csv"
+                    with archive.open(info) as member, store.open_output_stream(f"{root}/{name}", compression=None) as out:
+                        shutil.copyfileobj(member, out, PIECE_BYTES)
+                    yield {"path": path, "member": info.filename, "file": f"{folder}/{name}", "length": info.file_size, "status": OK}
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                rows = [{"path": row["path"], "status": row["status"]}]
+                if row["status"] is None:
+                    try:
+                        rows = list(unpack(row["path"], row["plaintext"]))
+                    except _ZIP_ERRORS as exc:
+                        rows = [{"path": row["path"], "status": CORRUPT_ZIP, "error": f"{type(exc).__name__}: {exc}"}]
+                yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+
+    listed = f"{folder}/listed-{uuid.uuid4().hex}"
+    write_parquet(opened.mapInArrow(run, "path string, member string, file string, length long, status string, error string"), listed)
+    return archives.sparkSession.read.parquet(listed)

@@ -7,19 +7,24 @@ field, which may hold ``|`` and line breaks, with ``""`` for a quote; one that
 is never closed runs to the end of the file. Any other quote is an ordinary
 character. ``NULL``, ``null``, an empty field or ``""`` mean missing.
 
-Only cutting a file into records happens file by file. The records are then
-dealt out to all tasks, so one large file is checked and typed in parallel.
+Only cutting a file into records happens file by file, or range by range for
+files too large for one task. The records are then dealt out to all tasks, so one
+large file is checked and typed in parallel.
 The expressions use possessive quantifiers: matching is linear and doesn't
 recurse, however long a record is.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerspark.functions.text import fold_accents, null_tokens
 from ledgerspark.layout import DEFAULT_LAYOUT, LedgerLayout
-from ledgerspark.sources.tables import keep_rows
+from ledgerspark.session import checkpoint_dir
+from ledgerspark.sources.ranges import read_ranges, survey
+from ledgerspark.sources.tables import keep_rows, write_parquet
 
 # The quoted start of a field, up to its closing quote or the end of the text.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
@@ -70,23 +75,37 @@ def header_names(names: Column) -> Column:
 
 
 def file_id(exports: DataFrame) -> Column:
-    """What identifies a delivered file: its path, modification time and a hash of its content."""
+    """What identifies a delivered file: its path, modification time and a hash of its content, or of its length."""
     time = F.col("modification_time") if "modification_time" in exports.columns else F.lit(None).cast("timestamp")
-    return F.struct("path", time.alias("modification_time"), F.xxhash64("content").alias("content_hash")).alias("file")
+    held = "content" if "content" in exports.columns else "length"
+    return F.struct("path", time.alias("modification_time"), F.xxhash64(held).alias("content_hash")).alias("file")
 
 
 def read_records(exports: DataFrame, layout: LedgerLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per data record: ``file, record_no, raw, positions, header``.
 
     ``positions`` holds the place of each ledger column in that file's header,
-    0 where it is missing.
+    0 where it is missing. Files listed without their ``content`` are read from
+    their path in ranges of bytes, so that one large file keeps many tasks busy.
     """
+    def placed(files: DataFrame) -> DataFrame:
+        return files.withColumn("positions", F.array(*[F.array_position("header", F.lit(c)).cast("int") for c in layout.columns]))
+
+    if "content" not in exports.columns:
+        folder = f"{checkpoint_dir(exports.sparkSession)}/file-ranges-{uuid.uuid4().hex}"
+        write_parquet(survey(exports), folder)
+        surveyed = exports.sparkSession.read.parquet(folder)
+        files = exports.select(file_id(exports)).join(surveyed, F.col("file.path") == surveyed["path"])
+        files = placed(files.select("file", "path", header_names(split_fields(F.col("header"))).alias("header"), "ranges.start"))
+        # Each range gets its file's header by itself, so that the records of a large file stay spread out.
+        ranges = files.withColumn("start", F.explode("start"))
+        return (read_ranges(surveyed).where("record_no > 0").join(ranges, ["path", "start"])
+                .select("file", "positions", "header", "record_no", "raw"))
+
     files = exports.select(file_id(exports), split_records(decode_latin1(F.col("content"))).alias("records"))
-    files = files.withColumn("header", header_names(split_fields(F.get("records", F.lit(0)))))
-    positions = F.array(*[F.array_position("header", F.lit(c)).cast("int") for c in layout.columns])
+    files = placed(files.withColumn("header", header_names(split_fields(F.get("records", F.lit(0))))))
     # The outer form keeps Catalyst from deriving a filter that would cut the file a second time.
-    records = files.select("file", positions.alias("positions"), "header",
-                           F.posexplode_outer("records").alias("record_no", "raw"))
+    records = files.select("file", "positions", "header", F.posexplode_outer("records").alias("record_no", "raw"))
     return (records.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))
             .repartition("file", "record_no"))
 

@@ -57,7 +57,8 @@ def read_files(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     """Files under ``folder`` as ``path, modification_time, length, content`` (Spark's binaryFile source).
 
     This is the shape of the delivered-file tables, so export files or
-    encrypted deliveries landed in a folder go through the same jobs.
+    encrypted deliveries landed in a folder go through the same jobs. Drop
+    ``content`` to stage export files that are too large for a row.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
