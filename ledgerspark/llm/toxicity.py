@@ -1,10 +1,12 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are words and word beginnings. All terms of the examples are indexed, so
-the neighbours found are the exact nearest ones; terms that toxic examples use
-more often than clean ones weigh more. Neighbours vote with their similarity,
-and the votes are calibrated on the examples themselves, each left out of its
-own vote.
+Terms are words and word beginnings. All terms of the examples are in an
+inverted index over blocks of like examples. The largest weights in a block
+bound the cosines of its examples, so blocks that can't hold one of the nearest
+are passed over, and the neighbours found are the exact nearest ones. Terms that
+toxic examples use more often than clean ones weigh more. Neighbours vote with
+their similarity, and the votes are calibrated on the examples themselves, each
+left out of its own vote.
 """
 
 from __future__ import annotations
@@ -13,22 +15,24 @@ import functools
 import itertools
 import math
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructType
 
-from ledgerspark.llm.common import SLICE_BYTES, sample_per_label, slices
+from ledgerspark.llm.common import SLICE_BYTES, sample_per_label, slices, stored
 
 #: Word beginnings of these lengths are terms besides whole words.
 PREFIXES = (4, 5, 6)
+BLOCK = 64  # examples whose cosines have one bound
 #: Share of the examples from which a term is common: its weights are held for every example.
 COMMON = 0.07
+DIRECTIONS = 256  # most frequent terms, by which like examples are put together
 TOGETHER = 64  # texts compared at once
 #: Extra weight of a term that toxic examples have more often, by as much as chance reaches.
 EMPHASIS = 3.0
@@ -52,15 +56,15 @@ def terms(word: str) -> list[str]:
 
 @dataclass
 class Counts:
-    """Terms of several texts by number: text ``k`` has ``at[starts[k]:starts[k + 1]]``, in ascending order."""
+    """Terms of several texts by their hashes: text ``k`` has ``terms[starts[k]:starts[k + 1]]``, in ascending order."""
 
     starts: np.ndarray
-    at: np.ndarray
+    terms: np.ndarray
     times: np.ndarray
 
     def of(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self.starts[text], self.starts[text + 1])
-        return self.at[own], self.times[own]
+        return self.terms[own], self.times[own]
 
 
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -68,34 +72,39 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def count_terms(texts: pa.Array, number: dict[str, int], learn: bool = False) -> Counts:
-    """How often each text has each term.
+def hashed(names: list[str]) -> np.ndarray:
+    """64-bit hashes of terms, by which all tasks know them."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names)).view(np.int64)
 
-    Terms that ``number`` lacks get the next numbers, which it keeps only to ``learn``.
-    """
+
+def count_terms(texts: pa.Array) -> Counts:
+    """How often each text has each term."""
     lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     words = lists.flatten().dictionary_encode()
     found = [terms(w) for w in words.dictionary.to_pylist()]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
-    named = list(itertools.chain.from_iterable(found))
-    flat = np.fromiter(map(number.get, named, itertools.repeat(-1)), np.int64, len(named))
-    missing, new = np.flatnonzero(flat < 0), {}
-    flat[missing] = [new.setdefault(named[k], len(number) + len(new)) for k in missing.tolist()]
-    if learn:
-        number.update(new)
+    hashes, number = np.unique(hashed(list(itertools.chain.from_iterable(found))), return_inverse=True)
     codes = words.indices.to_numpy()
     text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
-    at = flat[_spans((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
+    at = number[_spans((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
     pairs, times = np.unique(np.repeat(text << 32, sizes[codes]) | at, return_counts=True)
-    return Counts(np.searchsorted(pairs, np.arange(len(texts) + 1) << 32), pairs & 0xFFFFFFFF, times)
+    return Counts(np.searchsorted(pairs, np.arange(len(texts) + 1) << 32), hashes[pairs & 0xFFFFFFFF], times)
+
 
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", SLICE_BYTES):
+        counts = count_terms(batch.column("text"))
+        lists = (pa.ListArray.from_arrays(pa.array(counts.starts, pa.int32()), pa.array(values, kind))
+                 for values, kind in ((counts.terms, pa.int64()), (counts.times, pa.int32())))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *lists], names=["id", "label", "terms", "times"])
 
-def distinct_texts(names: list[str], examples: list[np.ndarray]) -> list[int]:
+
+def distinct_texts(hashes: np.ndarray, examples: list[np.ndarray]) -> list[int]:
     """The examples but for near copies of earlier ones, which would count their chance words again.
 
     Two examples are near copies if they agree in three of four minimal term hashes.
     """
-    hashes = np.fromiter((zlib.crc32(t.encode()) for t in names), np.uint32, len(names))
+    hashes = (hashes & 0xFFFFFFFF).astype(np.uint32)
     seen, kept = set(), []
     for e, own in enumerate(examples):
         least = [int((hashes[own] ^ np.uint32(seed)).min(initial=2**32 - 1)) for seed in (0, 0x55555555, 0xB5297A4D, 0xE8A1D2C3)]
@@ -123,67 +132,113 @@ def emphasis(size: int, examples: list[np.ndarray], labels: np.ndarray) -> np.nd
     return 1 + EMPHASIS * np.where(more, gain / (2 * math.log(size + 1) + 4), 0)
 
 
+def like_together(table: np.ndarray) -> np.ndarray:
+    """An order of the table's columns with like ones in the same block: they are halved along their main direction."""
+    parts, order = [np.arange(table.shape[1])], [np.zeros(0, np.int64)]
+    while parts:
+        part = parts.pop()
+        if len(part) <= BLOCK:
+            order.append(part)
+            continue
+        own = table[:, part] - table[:, part].mean(axis=1, keepdims=True)
+        along = np.cos(np.arange(len(part)))
+        for _ in range(8):
+            along = own.T @ (own @ along)
+            along /= max(1e-30, np.linalg.norm(along))
+        part, half = part[np.argsort(along, kind="stable")], (len(part) // BLOCK + 1) // 2 * BLOCK
+        parts += [part[half:], part[:half]]
+    return np.concatenate(order)
+
+
 @dataclass
 class Examples:
-    """Labelled examples indexed by all of their terms, with the calibration of their votes."""
+    """Labelled examples in blocks of like ones, indexed by all of their terms, with the calibration of their votes."""
 
-    ids: np.ndarray
+    ids: pa.Array
+    id_type: DataType
     labels: np.ndarray
-    terms: dict[str, int]
+    rank: np.ndarray  # of each example in the order of ids
+    lengths: np.ndarray  # of the examples' vectors
+    terms: np.ndarray  # hashes, ascending
     weights: np.ndarray  # of each term
     starts: np.ndarray  # of each term among the two below
     where: np.ndarray  # examples with the term
-    values: np.ndarray  # and its weight in them
+    times: np.ndarray  # and how often they have it
     share: float = 0.0  # toxic share of all labelled rows
     slope: float = 1.0
     shift: float = 0.0
 
     @functools.cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's row in a full table of the common terms' weights, or -1, and the table."""
+    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What each task works out from the numbers it is sent.
+
+        The weight at each place of the index; each term's row among the common
+        terms, or -1; their weights by block, row and example; and the largest of
+        each block and row.
+        """
         sizes = np.diff(self.starts)
-        often = np.flatnonzero(sizes > COMMON * len(self.ids))
-        row, table = np.full(len(sizes), -1), np.zeros((len(often), len(self.ids)))
+        values = (1 + np.log(self.times, dtype=float)) * np.repeat(self.weights, sizes) / self.lengths[self.where]
+        often = np.flatnonzero(sizes > COMMON * len(self.labels))
+        row, table = np.full(len(sizes), -1), np.zeros((-(-len(self.labels) // BLOCK), len(often), BLOCK))
         row[often] = np.arange(len(often))
         at = _spans(self.starts[often], sizes[often])
-        table[np.repeat(np.arange(len(often)), sizes[often]), self.where[at]] = self.values[at]
-        return row, table
+        table[self.where[at] // BLOCK, np.repeat(np.arange(len(often)), sizes[often]), self.where[at] % BLOCK] = values[at]
+        return values, row, table, table.max(axis=2)
 
-    def weigh(self, at: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexed terms of a text and their weights; all of its terms together have unit length.
 
         Terms that no example has are as rare as those of one example.
         """
-        known = np.searchsorted(at, len(self.weights))
-        weights = 1 + np.log(times)
-        weights[:known] *= self.weights[at[:known]]
-        weights[known:] *= math.log(1 + len(self.labels))
-        return at[:known], weights[:known] / max(1e-12, math.sqrt((weights ** 2).sum()))
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        weights = (1 + np.log(times, dtype=float)) * np.where(known, self.weights[at], math.log(1 + len(self.labels)))
+        return at[known], weights[known] / max(1e-12, math.sqrt((weights ** 2).sum()))
 
-    def nearest(self, texts: Counts, k: int, but: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text the ``k`` most similar examples and their cosines, ties to the earlier example.
+    def nearest(self, texts: Counts, k: int, own: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` most similar examples and their cosines, ties to the smaller id.
 
-        With ``but``, the texts are the examples from that one on, and each is left out of its own.
+        ``own`` names the example that each text is; those with its id are left out.
         """
-        row, table = self.common
-        sizes = np.diff(self.starts)
+        if not len(self.terms):
+            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in texts.starts[1:])
+            return
+        values, row, table, largest = self.blocks
+        sizes, k = np.diff(self.starts), min(k, len(table) * BLOCK)
+        if own is not None:
+            same = pc.index_in(self.ids, self.ids).to_numpy()
         for first in range(0, len(texts.starts) - 1, TOGETHER):
             group = range(first, min(first + TOGETHER, len(texts.starts) - 1))
-            often, rest = np.zeros((len(group), len(table))), []
+            often, cosines = np.zeros((len(group), largest.shape[1])), np.zeros((len(group), len(table), BLOCK))
+            flat = cosines.reshape(len(group), -1)
             for n, text in enumerate(group):
                 at, weights = self.weigh(*texts.of(text))
                 rows = row[at]
                 often[n, rows[rows >= 0]] = weights[rows >= 0]
-                rest.append((at[rows < 0], weights[rows < 0]))
-            for n, (cosines, (at, weights)) in enumerate(zip(often @ table, rest)):
+                at, weights = at[rows < 0], weights[rows < 0]
                 places = _spans(self.starts[at], sizes[at])
-                cosines += np.bincount(self.where[places], np.repeat(weights, sizes[at]) * self.values[places], len(cosines))
-                if but is not None:
-                    cosines[but + first + n] = 0
-                least = np.partition(cosines, -k)[-k] - 1e-8 if len(cosines) > k else 0
-                best = np.flatnonzero((cosines > 0) & (cosines >= least))
-                best = best[np.lexsort([best, -np.round(cosines[best], 9)])[:k]]
-                yield best, cosines[best]
+                flat[n] = np.bincount(self.where[places], np.repeat(weights, sizes[at]) * values[places], flat.shape[1])
+                if own is not None:
+                    flat[n, :len(same)][same == own[text]] = -np.inf
+            # So far, cosines are of the rare terms alone: the common ones can only add to them.
+            bounds = cosines.max(axis=2) + often @ largest.T
+            lead = -(-k // BLOCK)
+            now = bounds >= np.partition(bounds, -lead, axis=1)[:, -lead, None]
+            self._add_common(cosines, often, now)
+            least = np.partition(flat, -k, axis=1)[:, -k, None] - 1e-8
+            self._add_common(cosines, often, ~now & (bounds >= least))
+            least = np.partition(flat, -k, axis=1)[:, -k] - 1e-8
+            for found, enough in zip(flat, least):
+                best = np.flatnonzero((found > 0) & (found >= enough))
+                best = best[np.lexsort([self.rank[best], -np.round(found[best], 9)])[:k]]
+                yield best, found[best]
+
+    def _add_common(self, cosines: np.ndarray, often: np.ndarray, chosen: np.ndarray) -> None:
+        """Complete the cosines of the chosen texts and blocks."""
+        table = self.blocks[2]
+        for block in np.flatnonzero(chosen.any(axis=0)):
+            texts = np.flatnonzero(chosen[:, block])
+            cosines[texts, block] += often[texts] @ table[block]
 
     def vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
         """Toxic share of the neighbours; the nearer count far more, so that a copy of an example outvotes the others."""
@@ -222,37 +277,68 @@ def train(labelled: DataFrame, rows_per_label: int = 3000, neighbours: int = 15,
     sample = sample_per_label(rows, "label", "id", rows_per_label)
     if texts is not None:  # at most 2 * rows_per_label rows are broadcast
         sample = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-    return index_examples(sample.toArrow().combine_chunks().sort_by("id"), total, neighbours)
-
-
-def index_examples(table: pa.Table, total: dict[int, int], neighbours: int) -> Examples:
-    """Index rows of id, text and label; ``total`` counts the labelled rows that they stand for."""
-    labels, number = table.column("label").to_numpy().astype(float), {}
-    parts = [count_terms(part.column("text"), number, learn=True)
-             for part in slices(table.to_batches(), "text", SLICE_BYTES)]
-    sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(p.starts) for p in parts)])
-    at, times = (np.concatenate([np.zeros(0, np.int64), *(getattr(p, c) for p in parts)]) for c in ("at", "times"))
-    counts = Counts(np.r_[0, np.cumsum(sizes)], at, times)
-    examples = [counts.of(e)[0] for e in range(len(labels))]
-    apart = distinct_texts(list(number), examples)
-    used = np.bincount(at, minlength=len(number))
-    weights = np.log(1 + len(labels) / np.maximum(1, used)) * emphasis(len(number), [examples[e] for e in apart], labels[apart])
-
-    index = Examples(np.array(table.column("id").to_pylist()), labels, number, weights, np.r_[0, np.cumsum(used)],
-                     np.zeros(0, np.int32), np.zeros(0))
-    by_term = np.argsort(at, kind="stable")
-    index.where = np.repeat(np.arange(len(labels), dtype=np.int32), sizes)[by_term]
-    index.values = np.concatenate([np.zeros(0), *(index.weigh(*counts.of(e))[1] for e in range(len(labels)))])[by_term]
+    sample = sample.select("id", "label", "text")
+    kinds = StructType([sample.schema["id"], sample.schema["label"]]).add("terms", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
+    counted = stored(sample.mapInArrow(_count_examples, kinds), "toxicity-examples")
+    index = index_examples(counted.orderBy("id").toArrow(), counted.schema["id"].dataType)
     index.share = total.get(1, 0) / max(1, sum(total.values()))
-    if len(set(labels)) == 2:
-        each = np.array([total[x] / (labels == x).sum() for x in (0, 1)])[labels.astype(int)]
-        votes = np.array([index.vote(*found) for found in index.nearest(counts, neighbours, but=0)])
-        index.slope, index.shift = _calibrate(votes, labels, each / each.mean())
-        del index.common  # each task makes its own, so that it isn't sent
+    if len(set(index.labels)) == 2:
+        votes = _own_votes(counted, index, neighbours)
+        each = np.array([total[x] / (votes[:, 0] == x).sum() for x in (0, 1)])[votes[:, 0].astype(int)]
+        index.slope, index.shift = _calibrate(votes[:, 1], votes[:, 0], each / each.mean())
     return index
 
 
-EVIDENCE = ArrayType(StructType().add("example", LongType()).add("cosine", DoubleType()))
+def index_examples(table: pa.Table, id_type: DataType) -> Examples:
+    """Index rows of id, label, hashed terms and their times, which are in the order of ids."""
+    column = lambda name: np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in table[name].chunks)])
+    ids, labels = table["id"].combine_chunks(), table["label"].to_numpy().astype(float)
+    sizes, hashes, times = pc.list_value_length(table["terms"]).to_numpy(), column("terms"), column("times")
+    times = times.astype(np.min_scalar_type(times.max(initial=0)))
+    del table  # half of the driver's memory for the examples
+    names = np.unique(hashes)
+    at = np.searchsorted(names, hashes).astype(np.int32)
+    del hashes
+
+    examples = np.split(at, np.cumsum(sizes)[:-1])[:len(labels)]
+    apart = distinct_texts(names, examples)
+    used = np.bincount(at, minlength=len(names))
+    weights = np.log(1 + len(labels) / np.maximum(1, used)) * emphasis(len(names), [examples[e] for e in apart], labels[apart])
+    lengths, common = np.zeros(len(labels)), np.argsort(-used, kind="stable")[:DIRECTIONS]
+    row, table = np.full(len(names), -1), np.zeros((len(common), len(labels)))
+    row[common] = np.arange(len(common))
+    ends = np.cumsum(sizes)
+    for e, own in enumerate(examples):
+        values = (1 + np.log(times[ends[e] - sizes[e]:ends[e]], dtype=float)) * weights[own]
+        lengths[e] = max(1e-12, math.sqrt((values ** 2).sum()))
+        table[row[own[row[own] >= 0]], e] = values[row[own] >= 0] / lengths[e]
+
+    order = like_together(table)
+    place = np.empty(len(order), np.min_scalar_type(len(order)))
+    place[order] = np.arange(len(order))
+    by_term = np.argsort(at, kind="stable")
+    return Examples(ids.take(pa.array(order)), id_type, labels[order], order, lengths[order], names, weights,
+                    np.r_[0, np.cumsum(used)], np.repeat(place, sizes)[by_term], times[by_term])
+
+
+def _own_votes(counted: DataFrame, index: Examples, neighbours: int) -> np.ndarray:
+    """Label and vote of each example by the others, a row for each, in ascending order."""
+    shared = counted.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, examples = batch.column("terms"), shared.value
+            counts = Counts(lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy(),
+                            batch.column("times").flatten().to_numpy())
+            own = pc.index_in(batch.column("id"), examples.ids).to_numpy()
+            votes = [examples.vote(*found) for found in examples.nearest(counts, neighbours, own)]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(votes, pa.float64())], names=["label", "vote"])
+
+    votes = counted.mapInArrow(run, "label int, vote double").toArrow()
+    shared.destroy()
+    # Rounded, because the last digits depend on which texts are compared together.
+    rows = np.stack([votes["label"].to_numpy().astype(float), np.round(votes["vote"].to_numpy(), 10)], axis=1)
+    return rows[np.lexsort([rows[:, 1], rows[:, 0]])]
 
 
 def score(docs: DataFrame, examples: Examples, neighbours: int = 15, text_col: str = "text") -> DataFrame:
@@ -263,16 +349,18 @@ def score(docs: DataFrame, examples: Examples, neighbours: int = 15, text_col: s
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)  # its size follows rows_per_label, not the input
     own = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("score", "evidence")))
+    evidence = ArrayType(StructType().add("example", examples.id_type).add("cosine", DoubleType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in slices(batches, text_col, SLICE_BYTES):
-            scores, evidence = [], []
-            for best, cosines in index.nearest(count_terms(batch.column(text_col), index.terms), neighbours):
-                scores.append(index.score(index.vote(best, cosines)))
-                evidence.append([{"example": int(e), "cosine": float(c)} for e, c in zip(index.ids[best], cosines)])
-            kind = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(evidence, kind)],
-                                             names=[*batch.schema.names, "score", "evidence"])
-
-    return own.mapInArrow(run, StructType([*own.schema]).add("score", DoubleType()).add("evidence", EVIDENCE))
+            found = list(index.nearest(count_terms(batch.column(text_col)), neighbours))
+            scores = [index.score(index.vote(*one)) for one in found]
+            best, cosines = (np.concatenate(part) for part in zip(*found))
+            pairs = pa.StructArray.from_arrays([index.ids.take(pa.array(best)), pa.array(cosines)], names=["example", "cosine"])
+            ends = np.cumsum([0, *(len(best) for best, _ in found)])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
+                names=[*batch.schema.names, "score", "evidence"])
+
+    return own.mapInArrow(run, StructType([*own.schema]).add("score", DoubleType()).add("evidence", evidence))

@@ -70,7 +70,7 @@ def test_texts_beside_the_labels_give_the_same_examples(spark):
     rows = spark.createDataFrame(examples(np.random.default_rng(7), 200), "doc_id long, text string, toxic int")
     one = toxicity.train(rows, rows_per_label=30)
     two = toxicity.train(rows.drop("text"), rows_per_label=30, texts=rows.drop("toxic"))
-    assert one.ids.tolist() == two.ids.tolist() and one.terms == two.terms and one.shift == two.shift
+    assert one.ids.tolist() == two.ids.tolist() and one.terms.tolist() == two.terms.tolist() and one.shift == two.shift
 
 
 def plain_vector(text, weight, rarest):
@@ -87,8 +87,9 @@ def test_nearest_examples_are_exact(spark):
     index = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     having = Counter(t for _, text, _ in rows for t in {t for word in text.lower().split() for t in toxicity.terms(word)})
     rare = {t: math.log(1 + len(rows) / n) for t, n in having.items()}
-    weight = {t: index.weights[k] for t, k in index.terms.items()}
-    assert weight.keys() == rare.keys() and all(weight[t] >= rare[t] - 1e-9 for t in rare)
+    by_hash = dict(zip(index.terms.tolist(), index.weights.tolist()))
+    weight = {t: by_hash[toxicity.hashed([t])[0]] for t in rare}
+    assert len(by_hash) == len(rare) and all(weight[t] >= rare[t] - 1e-9 for t in rare)
     assert sum(weight[t] > 1.5 * rare[t] for t in rare) < 0.1 * len(rare)  # few terms are weighed up
     known = {k: plain_vector(text, weight, math.log(1 + len(rows))) for k, text, _ in rows}
     fresh = [(k, f"{text} {prose(lot, 'zz', 5)}") for k, text, _ in examples(lot, 30)] + [(98, "grumbod"), (99, f"grumbod {prose(lot, 'zz', 500)}")]
