@@ -7,6 +7,7 @@ import os
 
 from ledgerspark.plans import exports, reports
 from ledgerspark.plans.archives import archive_extract
+from ledgerspark.operators import report
 from ledgerspark.operators.facts import cost_fact
 
 
@@ -37,6 +38,13 @@ def test_unsorted_fact_has_one_exchange(spark, sf001):
     assert p.count("Exchange") == 1 and "HashAggregate" in p and "Expand" in p
 
 
+def test_statement_deals_a_larger_ledger_to_more_tasks(spark, sf001, monkeypatch):
+    rows = reports.cleaned_ledger(spark, sf001).where(report.not_budget()).count()
+    monkeypatch.setattr(report, "ROWS_TOGETHER", rows // 7 + 1)
+    p = plan(reports.account_statement(spark, sf001))
+    assert "RoundRobinPartitioning(7)" in p and p.index("RoundRobinPartitioning(7)") > p.index("Generate explode")
+
+
 def test_staged_ledger_filters_push_down(spark, scratch, sf0001):
     out = os.path.join(scratch, "staged-pushdown")
     staged = exports.stage_exports(exports.read_exports(spark, sf0001), output=out, force=True)
