@@ -6,6 +6,8 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ledgerspark.llm import languages, licences, toxicity
@@ -81,6 +83,24 @@ def plain_vector(text, weight, rarest):
     return {t: w / length for t, w in vector.items()}
 
 
+def test_each_term_is_hashed_once_and_counted_in_every_text(monkeypatch):
+    # Made-up words that share their beginnings, with marks in and around them.
+    texts = ["abcdefg abcdefh, (abcdefi) abcdefg", None, "", "don't ABCDEFG! x_y-abcdefz _abcdefg ...", "ñandúes ½ 漢字漢字漢 \u0130stanbul"]
+    hashes, seen = toxicity.hashed, []
+    monkeypatch.setattr(toxicity, "hashed", lambda names: seen.extend(names) or hashes(names))
+    for text in (texts[:1], texts):
+        seen.clear()
+        counts = toxicity.count_terms(pa.array(text, pa.string()))
+        if len(text) == 1:
+            assert len(seen) == len(set(seen))
+        for k, one in enumerate(text):
+            own = slice(counts.starts[k], counts.starts[k + 1])
+            lower = pc.utf8_lower(pa.scalar(one or "")).as_py()
+            times = Counter(t for word in lower.split() for t in toxicity.terms(word))
+            assert dict(zip(counts.hashes[counts.terms[own]].tolist(), counts.times[own].tolist())) == {
+                int(hashes([t])[0]): n for t, n in times.items()}
+
+
 def test_nearest_examples_are_exact(spark):
     lot = np.random.default_rng(4)
     rows = examples(lot, 300)
